@@ -96,3 +96,10 @@ SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS
 FROM facts f JOIN sales_channel ch ON ch.channel_id = f.channel_id JOIN data_source s ON s.source_id = f.source_id
 GROUP BY 1, 2, 3, 4
 """
+
+CATEGORY_MONTH_REPORT_SQL = """
+SELECT year, month_name, category_name, region, total_net_amount FROM (
+""" + MONTHLY_CATEGORY_REGION_MART_SQL + """
+) WHERE year = 2024 AND category_name = 'Electronics / Serum / Soft'
+ORDER BY month_number, region
+"""

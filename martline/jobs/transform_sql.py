@@ -96,3 +96,28 @@ SELECT customer_id, updated_at, customer_name, country, is_active, DATE '9999-12
        list_filter([{checks}], lambda x: x IS NOT NULL) AS violations
 FROM customer_feed
 """.format(checks=", ".join(f"CASE WHEN length({c}) > {n} THEN '{c}' END" for c, n in _LIMITS))
+
+CURATE_SALES_DAY_SQL = f"""
+WITH day AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY txn_id, line_no ORDER BY updated_at DESC) AS rn FROM sales_txn
+        WHERE updated_at >= TIMESTAMPTZ '2024-03-15 00:00:00+00' AND updated_at < TIMESTAMPTZ '2024-03-16 00:00:00+00')
+    WHERE rn = 1
+), ok AS (
+    SELECT * FROM day
+    WHERE product_id IS NOT NULL AND quantity > 0 AND unit_price > 0 AND cost_price IS NOT NULL
+      AND coalesce(discount_rate, 0) BETWEEN 0 AND 100
+      AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL AND date_key BETWEEN 10000101 AND 99991231
+), g AS (
+    SELECT *, CAST(round(quantity * unit_price, 2) AS DECIMAL(12,2)) AS gross_amount,
+           CAST(round(quantity * cost_price, 2) AS DECIMAL(12,2)) AS cost_amount FROM ok
+), d AS (
+    SELECT *, CAST(round(gross_amount * coalesce(discount_rate, 0) * 0.01, 2) AS DECIMAL(12,2)) AS discount_amount
+    FROM g
+), n AS (SELECT *, CAST(gross_amount - discount_amount AS DECIMAL(12,2)) AS net_amount FROM d),
+p AS (SELECT *, CAST(net_amount - cost_amount AS DECIMAL(12,2)) AS profit_amount FROM n)
+SELECT txn_id, line_no, date_key, store_id, customer_id, product_id, quantity, unit_price, discount_rate,
+       gross_amount, discount_amount, net_amount, cost_amount, profit_amount,
+       {_percent('profit_amount', 'net_amount')} AS profit_margin
+FROM p
+"""

@@ -240,3 +240,21 @@ def sales_star_view(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("txn_id", "line_no", "date_key", "customer_id", "product_id", "store_id", "quantity",
                       "unit_price", "net_amount", "customer_name", "segment", "customer_region", "product_name",
                       "brand_id", "category_name", "store_name", "store_region")
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per sale day over the whole sales history."""
+    from martline.operators.sketches import approx_distinct_by
+
+    s = tables(spark, folder).sales_txn.select("date_key", "customer_id")
+    return approx_distinct_by(s, ["date_key"], "customer_id", "approx_customers")
+
+
+def approx_store_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per store and that store's share of all customers."""
+    from martline.operators.sketches import approx_distinct_by, approx_share
+
+    s = tables(spark, folder).sales_txn.select("store_id", "customer_id")
+    per_store = approx_distinct_by(s, ["store_id"], "customer_id", "approx_customers", keep_sketch=True)
+    return approx_share(per_store, "approx_customers", "approx_share").select(
+        "store_id", "approx_customers", "approx_share")
