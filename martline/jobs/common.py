@@ -23,16 +23,17 @@ def revenue_facts(t: Tables) -> DataFrame:
     return facts.revenue_facts(sales_facts(t), t.sales_channel, t.data_source)
 
 
-def dim_customer(t: Tables) -> DataFrame:
-    return dimensions.customer_history(t.customer_feed)
+def dim_customer(t: Tables, keyed: bool = False) -> DataFrame:
+    """Customer versions; surrogate keys only when the caller needs them."""
+    return dimensions.customer_history(t.customer_feed, keyed)
 
 
-def dim_product(t: Tables) -> DataFrame:
-    return dimensions.product_history(t.product_feed)
+def dim_product(t: Tables, keyed: bool = False) -> DataFrame:
+    return dimensions.product_history(t.product_feed, keyed)
 
 
-def dim_store(t: Tables) -> DataFrame:
-    return dimensions.store_history(t.store_master)
+def dim_store(t: Tables, keyed: bool = False) -> DataFrame:
+    return dimensions.store_history(t.store_master, keyed)
 
 
 # DuckDB statement of the sales-fact load, used by the tests as an independent

@@ -79,15 +79,15 @@ def finance_snowflake_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_customer(tables(spark, folder))
+    return dim_customer(tables(spark, folder), keyed=True)
 
 
 def build_product_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_product(tables(spark, folder))
+    return dim_product(tables(spark, folder), keyed=True)
 
 
 def build_store_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_store(tables(spark, folder))
+    return dim_store(tables(spark, folder), keyed=True)
 
 
 def load_category_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,9 @@ def build_versions(changes: DataFrame, key: str, order_col: str, tracked: Sequen
     once. ``effective_date`` is the UTC date of the opening row; of several
     versions opened on one day the last wins. Attributes come from the opening row.
     """
-    rows = changes.select(*dict.fromkeys([key, order_col, *tracked, *attributes])).dropDuplicates([key, order_col])
+    # Rows equal in (key, order_col) are copies: a plain distinct removes them with a
+    # map-side combine, so even a large group of copies never reaches one task whole.
+    rows = changes.select(*dict.fromkeys([key, order_col, *tracked, *attributes])).distinct()
     by_time = Window.partitionBy(key).orderBy(order_col)
     first = F.lag(order_col).over(by_time).isNull()
     opening = (

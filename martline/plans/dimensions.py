@@ -18,7 +18,7 @@ PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category_id", "brand_id", "
 STORE_ATTRIBUTES = ["store_id", "store_name", "store_type", "region_id", "square_footage", "is_active", "closing_date"]
 
 
-def customer_history(customer_feed: DataFrame) -> DataFrame:
+def customer_history(customer_feed: DataFrame, keyed: bool = True) -> DataFrame:
     """Type 2 customer dimension tracking name and contact columns.
 
     Records without a name are not applied; changes to untracked columns alone
@@ -27,23 +27,23 @@ def customer_history(customer_feed: DataFrame) -> DataFrame:
     """
     named = customer_feed.where(F.col("customer_name").isNotNull())
     return build_versions(named, "customer_id", "updated_at", CUSTOMER_TRACKED, CUSTOMER_ATTRIBUTES,
-                          surrogate="customer_key")
+                          surrogate="customer_key" if keyed else None)
 
 
 def _all_but(df: DataFrame, *skip: str) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
-def product_history(product_feed: DataFrame) -> DataFrame:
+def product_history(product_feed: DataFrame, keyed: bool = True) -> DataFrame:
     """Type 2 product dimension: any column change other than ``updated_at`` opens a version."""
     return build_versions(product_feed, "product_id", "updated_at", _all_but(product_feed, "product_id", "updated_at"),
-                          PRODUCT_ATTRIBUTES, surrogate="product_key")
+                          PRODUCT_ATTRIBUTES, surrogate="product_key" if keyed else None)
 
 
-def store_history(store_master: DataFrame) -> DataFrame:
+def store_history(store_master: DataFrame, keyed: bool = True) -> DataFrame:
     """Type 2 store dimension: any column change other than ``updated_at`` opens a version."""
     return build_versions(store_master, "store_id", "updated_at", _all_but(store_master, "store_id", "updated_at"),
-                          STORE_ATTRIBUTES, surrogate="store_key")
+                          STORE_ATTRIBUTES, surrogate="store_key" if keyed else None)
 
 
 def category_dimension(category_tree: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -131,8 +131,8 @@ def daily_run(spark: SparkSession, t: Tables, layout: Layout, run_date: dt.date,
         checks = warehouse_checks(t, as_of).withColumn("run_id", F.lit(run_id).cast("bigint"))
         runs.append_quality_log(checks, layout.dq_check_log)
         fact_table = spark.read.parquet(layout.fact_sales)
-        refresh_marts(spark, fact_table, dim_customer, dimensions.product_history(t.product_feed),
-                      dimensions.store_history(t.store_master), t, layout)
+        refresh_marts(spark, fact_table, dim_customer, dimensions.product_history(t.product_feed, keyed=False),
+                      dimensions.store_history(t.store_master, keyed=False), t, layout)
         maintenance.column_statistics(fact_table, "fact_sales").write.mode("overwrite").parquet(
             layout.table_statistics)
         processed = fact_table.where(F.col("date_key") == day_key).count()
@@ -191,8 +191,9 @@ def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt
         logged = runs.append_quality_log(checks, layout.dq_check_log)
         gate_open = q.gate(logged).first()["gate_open"]
         if gate_open:
-            refresh_marts(spark, fact_table, dimensions.customer_history(customers),
-                          dimensions.product_history(t.product_feed), dimensions.store_history(t.store_master),
+            refresh_marts(spark, fact_table, dimensions.customer_history(customers, keyed=False),
+                          dimensions.product_history(t.product_feed, keyed=False),
+                          dimensions.store_history(t.store_master, keyed=False),
                           t, layout)
         runs.log_lineage(spark, layout.lineage_log, pipeline_name, run_id, [
             ("sales_txn", "raw_sales", "extract"), ("raw_sales", "curated_sales", "curate"),
