@@ -87,10 +87,15 @@ INCREMENT_COLUMNS = ["txn_id", "line_no", "date_key", "store_id", "customer_id",
 
 
 def incremental_sales_extract(spark: SparkSession, folder: str,
-                              last_mark: dt.datetime | None = dt.datetime(2025, 6, 1)) -> DataFrame:
-    """Sales lines changed after ``last_mark``, each carrying the new mark."""
-    rows, mark = incremental.extract_increment(tables(spark, folder).sales_txn, "updated_at", last_mark)
-    return rows.select(*INCREMENT_COLUMNS).withColumn("new_mark", F.lit(mark).cast("timestamp"))
+                              last_mark: dt.datetime | None = dt.datetime(2025, 6, 1),
+                              target_path: str | None = None) -> DataFrame:
+    """Append sales lines changed after ``last_mark`` to the target; return them with the new mark."""
+    target = target_path or fresh_path(spark, "sales_increment")
+    source = tables(spark, folder).sales_txn.select(*INCREMENT_COLUMNS)
+    _, mark = incremental.load_increment(source, target, "updated_at", last_mark)
+    if mark == last_mark:
+        return source.limit(0).withColumn("new_mark", F.lit(mark).cast("timestamp"))
+    return spark.read.parquet(target).withColumn("new_mark", F.lit(mark).cast("timestamp"))
 
 
 def next_increment_preview(spark: SparkSession, folder: str, last_mark: dt.datetime = dt.datetime(2025, 6, 1),

@@ -8,7 +8,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.functions import dates
 from martline.jobs.common import sales_facts, tables
 from martline.operators import hierarchy, maintenance
 from martline.operators.dedupe import latest_per_key
@@ -159,7 +158,3 @@ def category_rollup_sales(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("rollup"), F.lit(0)).cast("decimal(18,2)").alias("rollup_net"),
         F.coalesce(F.col("descendant_count"), F.lit(0)).cast("int").alias("descendant_count"),
     )
-
-
-def sale_day(col: str = "date_key"):
-    return dates.date_from_key(col)

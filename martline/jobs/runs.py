@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.jobs.common import dim_customer, dim_product, dim_store, sales_facts, tables
-from martline.plans import runs
 from martline.plans.warehouse_run import Layout, daily_run, refresh_marts as refresh, source_to_marts
 from martline.session import fresh_path
 
@@ -40,7 +39,3 @@ def refresh_marts(spark: SparkSession, folder: str, root: str | None = None) ->
     t = tables(spark, folder)
     layout = Layout(root or fresh_path(spark, "warehouse"))
     return refresh(spark, sales_facts(t), dim_customer(t), dim_product(t), dim_store(t), t, layout)
-
-
-def latest_states(spark: SparkSession, run_log_path: str) -> DataFrame:
-    return runs.latest_run_states(spark.read.parquet(run_log_path))

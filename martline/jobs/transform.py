@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.functions import dates
 from martline.jobs.common import tables
 from martline.operators import clean, derive
 from martline.operators.dedupe import drop_exact_duplicates, latest_per_key
@@ -93,9 +92,6 @@ def conform_customer_schema(spark: SparkSession, folder: str) -> DataFrame:
                       "is_current", "violations")
 
 
-def sales_day_key(col: str = "date_key"):
-    return dates.date_from_key(col)
-
 
 def curate_sales_day(spark: SparkSession, folder: str, run_date: dt.date = dt.date(2024, 3, 15),
                      zone_root: str | None = None) -> DataFrame:

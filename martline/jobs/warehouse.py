@@ -180,16 +180,19 @@ def upsert_products(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.d
 
 
 def append_fact_partition(spark: SparkSession, folder: str, partition_value: int | None = 20240315,
-                          batch_id: int = 9001, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Rows one append of a day partition adds to the fact table, with audit stamps."""
+                          batch_id: int = 9001, loaded_at: dt.datetime | None = None,
+                          fact_path: str | None = None) -> DataFrame:
+    """Append one day partition of the latest sales lines to the fact table; return the rows appended."""
+    from martline.session import fresh_path
+
     lines = latest_per_key(
         tables(spark, folder).sales_txn.select("txn_id", "line_no", "date_key", "store_id", "customer_id",
                                                "product_id", "quantity", "unit_price", "updated_at"),
-        ["txn_id", "line_no"], ["updated_at"])
-    if partition_value is not None:
-        lines = lines.where(F.col("date_key") == partition_value)
+        ["txn_id", "line_no"], ["updated_at"]).drop("updated_at")
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    out = facts.stamp_load_audit(lines, stamp).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    path = fact_path or fresh_path(spark, "fact_sales")
+    facts.append_partition(lines, path, batch_id, stamp, partition_value)
+    out = spark.read.parquet(path).where(F.col("created_at") == F.lit(stamp).cast("timestamp"))
     return out.select("txn_id", "line_no", "date_key", "store_id", "customer_id", "product_id", "quantity",
                       "unit_price", "source_system", "batch_id", "created_at", "updated_at_load")
 

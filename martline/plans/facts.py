@@ -156,3 +156,21 @@ def stamp_load_audit(facts: DataFrame, loaded_at, source_system: str = "SPARK")
     """Audit columns of a load: source system and one load timestamp for the run."""
     ts = F.lit(loaded_at).cast("timestamp")
     return facts.withColumns({"source_system": F.lit(source_system), "created_at": ts, "updated_at_load": ts})
+
+
+def append_partition(lines: DataFrame, fact_path: str, batch_id: int, loaded_at,
+                     partition_value: int | None = None, source_system: str = "SPARK") -> int:
+    """Append one day partition (all days without ``partition_value``) with audit stamps.
+
+    Appending is not idempotent: running it twice leaves two copies, which is
+    why the checked load skips already loaded keys instead. Returns the rows written,
+    counted by an observation on the write itself.
+    """
+    from pyspark.sql import Observation
+
+    if partition_value is not None:
+        lines = lines.where(F.col("date_key") == partition_value)
+    out = stamp_load_audit(lines, loaded_at, source_system).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    obs = Observation("fact_append")
+    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("date_key").parquet(fact_path)
+    return int((obs.get or {}).get("rows", 0) or 0)

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.functions import dates
 from martline.operators import maintenance
 from martline.operators.dedupe import latest_per_key
 from martline.operators.keys import number_rows
@@ -208,11 +207,3 @@ def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt
         runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "FAILED", _now(),
                            error_message=str(e)[:4000])
         raise
-
-
-def day_key_of(d: dt.date) -> int:
-    return int(d.strftime("%Y%m%d"))
-
-
-def sale_day(col: str = "date_key"):
-    return dates.date_from_key(col)

@@ -34,3 +34,16 @@ def extract_increment(df: DataFrame, column: str, last_mark: dt.datetime | None
 def preview(rows: DataFrame, column: str, ties: list[str], n: int = 5) -> DataFrame:
     """First ``n`` rows in cursor order (``column`` then ``ties``); Spark plans a top-n, not a full sort."""
     return rows.orderBy(column, *ties).limit(n)
+
+
+def load_increment(df: DataFrame, target_path: str, column: str, last_mark: dt.datetime | None
+                   ) -> tuple[int, dt.datetime | None]:
+    """Append the rows changed after ``last_mark`` to the target; returns (rows appended, new mark)."""
+    from pyspark.sql import Observation
+
+    rows, mark = extract_increment(df, column, last_mark)
+    if mark == last_mark:
+        return 0, last_mark
+    obs = Observation("increment")
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target_path)
+    return int((obs.get or {}).get("rows", 0) or 0), mark
