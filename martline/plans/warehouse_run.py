@@ -66,7 +66,9 @@ def load_fact_day(spark: SparkSession, t: Tables, fact_path: str, quarantine_pat
     if n_rejected:
         rejected.select("txn_id", "line_no", "batch_id", "date_key", "reasons").write.mode("append").parquet(
             quarantine_path)
-    new = judged.where("accepted").join(existing.select(*facts.FACT_KEY).distinct(), facts.FACT_KEY, "left_anti")
+    # The fact key contains the day, so only that day's partition can hold a match.
+    loaded = existing.where(F.col("date_key") == day_key).select(*facts.FACT_KEY).distinct()
+    new = judged.where("accepted").join(loaded, facts.FACT_KEY, "left_anti")
     new = new.withColumnRenamed("quantity", "quantity_sold").select(*facts.FACT_COLUMNS).persist()
     n_new = new.count()
     if n_new:
@@ -181,8 +183,10 @@ def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt
                                                                       "profit_margin") if c in curated.columns]),
                                            customers, t.product_feed, t.store_master).where("accepted")
         if _exists(spark, layout.fact_sales):
-            accepted = accepted.join(spark.read.parquet(layout.fact_sales).select(*facts.FACT_KEY).distinct(),
-                                     facts.FACT_KEY, "left_anti")
+            # Only the sale days present in this arrival can hold an already loaded key.
+            days = [r[0] for r in accepted.select("date_key").distinct().collect()]
+            loaded = spark.read.parquet(layout.fact_sales).where(F.col("date_key").isin(days))
+            accepted = accepted.join(loaded.select(*facts.FACT_KEY).distinct(), facts.FACT_KEY, "left_anti")
         new = accepted.withColumnRenamed("quantity", "quantity_sold").select(*facts.FACT_COLUMNS)
         new.write.mode("append").partitionBy("date_key").parquet(layout.fact_sales)
         fact_table = spark.read.parquet(layout.fact_sales)
