@@ -103,7 +103,10 @@ def load_sales_facts(sales: DataFrame, customers: DataFrame, products: DataFrame
         "txn_id", "line_no", "batch_id", "date_key", "store_id", "customer_id", "product_id", "promotion_key",
         "channel_id", "source_id", "quantity", "unit_price", "cost_price", "discount_rate", "tax_rate", "updated_at",
     ]
-    per_batch = latest_per_key(sales.select(*wanted), ["batch_id", *LINE_KEY], ["updated_at"])
+    # Lines without a batch belong to no load; filtering them here also keeps both
+    # uses of the deduplicated batch identical, so Spark reuses its shuffle.
+    lines = sales.select(*wanted).where(F.col("batch_id").isNotNull())
+    per_batch = latest_per_key(lines, ["batch_id", *LINE_KEY], ["updated_at"])
     accepted = judge_sales_lines(per_batch, customers, products, stores).where("accepted")
     first_batch = accepted.groupBy(*FACT_KEY).agg(F.min("batch_id").alias("batch_id"))
     facts = accepted.join(first_batch, [*FACT_KEY, "batch_id"], "left_semi")
