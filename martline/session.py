@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +41,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

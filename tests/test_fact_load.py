@@ -136,3 +136,18 @@ def test_bucket_and_mask(spark, sf001):
     assert m.select("customer_id").distinct().count() == raw.select("customer_id").distinct().count()
     assert m.join(raw.select("customer_id"), "customer_id", "left_semi").count() == 0
     assert m.where(F.col("customer_name").rlike("[a-wyzA-WYZ0-9]")).count() == 0
+
+
+def test_fact_keys_resolve_to_versions_valid_on_the_sale_day(spark):
+    d = dt.date
+    dim = spark.createDataFrame([(1, "C1", d(2024, 1, 1), d(2024, 1, 6)), (2, "C1", d(2024, 1, 6), d(9999, 12, 31))],
+                                "customer_key bigint, customer_id string, effective_date date, expiry_date date")
+    prod = spark.createDataFrame([(7, "P1", d(2020, 1, 1), d(9999, 12, 31))],
+                                 "product_key bigint, product_id string, effective_date date, expiry_date date")
+    store = spark.createDataFrame([(9, "S1", d(2020, 1, 1), d(9999, 12, 31))],
+                                  "store_key bigint, store_id string, effective_date date, expiry_date date")
+    f = spark.createDataFrame([(20240105, "C1", "P1", "S1"), (20240106, "C1", "P1", "S1")],
+                              "date_key int, customer_id string, product_id string, store_id string")
+    got = sorted((r.date_key, r.customer_key, r.product_key, r.store_key)
+                 for r in facts.resolve_fact_keys(f, dim, prod, store).collect())
+    assert got == [(20240105, 1, 7, 9), (20240106, 2, 7, 9)]
