@@ -24,7 +24,7 @@ def extract_from_catalog(spark: SparkSession, table: str, source_system: str, qu
                          extraction_time: dt.datetime | None = None) -> DataFrame:
     """Extract from a source registered in the session catalog.
 
-    The same contract as the JDBC extract: a source query outranks the table and
+    Behaves like the JDBC extract: a source query outranks the table and
     partition arguments; the partition filter applies only when both are given.
     """
     if query is not None:
