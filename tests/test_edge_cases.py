@@ -54,6 +54,7 @@ def test_half_away_from_zero(spark):
 
 
 def test_age_bands(spark):
+    # Made-up birth dates around each band boundary.
     born = [dt.date(2015, 1, 1), dt.date(2001, 12, 31), dt.date(2000, 1, 1), dt.date(1971, 6, 1),
             dt.date(1970, 6, 1), None]
     df = spark.createDataFrame([(b,) for b in born], "birth_date date")
@@ -62,6 +63,7 @@ def test_age_bands(spark):
 
 
 def test_contacts(spark):
+    # Made-up contact fields, including deliberately malformed e-mails and phones.
     df = spark.createDataFrame([(None, None, "x", "(09) 12-3", "  Đường A\t "), ("An", None, "a@b@c", None, None),
                                 (None, "Bo", "x@@y", "abc", None)],
                                "first_name string, last_name string, email string, phone string, address string")
