@@ -54,7 +54,9 @@ def word_weights(texts: DataFrame, text: str = "text") -> DataFrame:
     runs = F.expr("""zip_with(ends, concat(array(0), slice(ends, 1, size(ends) - 1)),
         (e, s) -> named_struct('word', get(hashes, s), 'weight', e - s))""")
     rows = rows.withColumn("ends", ends).withColumn("runs", runs).drop("hashes", "ends")
-    return rows.select(*(c for c in rows.columns if c != "runs"), F.inline("runs"))
+    # Every text has a word. The outer form keeps Spark from filtering on the size of the runs
+    # first, which would compute them anew for every word.
+    return rows.select(*(c for c in rows.columns if c != "runs"), F.inline_outer("runs"))
 
 
 def signatures(texts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
