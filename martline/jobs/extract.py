@@ -95,7 +95,9 @@ def incremental_sales_extract(spark: SparkSession, folder: str,
     _, mark = incremental.load_increment(source, target, "updated_at", last_mark)
     if mark == last_mark:
         return source.limit(0).withColumn("new_mark", F.lit(mark).cast("timestamp"))
-    return spark.read.parquet(target).withColumn("new_mark", F.lit(mark).cast("timestamp"))
+    # The target also holds earlier increments: only what this one added is returned.
+    added = incremental.changed_since(source, "updated_at", last_mark).where(F.col("updated_at") <= F.lit(mark))
+    return added.withColumn("new_mark", F.lit(mark).cast("timestamp"))
 
 
 def next_increment_preview(spark: SparkSession, folder: str, last_mark: dt.datetime = dt.datetime(2025, 6, 1),

@@ -57,7 +57,7 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
     )
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges, with the shortest distance.
 
     ``edges`` holds direct (src, dst) links. Rounds stop when a round finds no new pair.
@@ -67,13 +67,12 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
         F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct().checkpoint()
     known = e.select(F.col("_s").alias(src), F.col("_d").alias(dst), F.lit(1).alias("distance")).checkpoint()
     frontier = known
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, F.col(dst) == F.col("_s")).select(
             F.col(src), F.col("_d").alias(dst), (F.col("distance") + 1).alias("distance"))
         new = step.join(known, [src, dst], "left_anti").groupBy(src, dst).agg(F.min("distance").alias("distance"))
         new = new.checkpoint()
         if new.isEmpty():
-            break
+            return known
         known = known.unionByName(new).checkpoint()
         frontier = new
-    return known

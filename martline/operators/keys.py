@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Fixed, so that keys don't depend on the session's settings.
+BUCKETS = 4096
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[str], key_name: str, base: int = 0,
-                leading: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                leading: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
     """Add ``key_name`` = base + 1..n over the rows of ``df``.
 
     ``order_cols`` must identify rows uniquely; it fixes the numbering inside a
     bucket. ``leading`` columns partition the key range: all rows of a smaller
     ``leading`` value get smaller keys (e.g. old ids before new ids).
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order_cols, leading = list(order_cols), list(leading)
     tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)).cast("int"))
     slot = leading + ["_bucket"]

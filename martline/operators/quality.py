@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martline.functions import dates
 
 # Pattern of a well-formed e-mail address, matched against the whole value.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 RESULT_COLUMNS = ["table_name", "check_name", "check_type", "expected_value", "actual_value", "status"]
 

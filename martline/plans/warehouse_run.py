@@ -145,7 +145,7 @@ def daily_run(spark: SparkSession, t: Tables, layout: Layout, run_date: dt.date,
                                   processed, rejected)
     except Exception as e:
         runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "FAILED", _now(),
-                           error_message=str(e)[:4000])
+                           error_message=str(e))
         raise
 
 
@@ -209,5 +209,5 @@ def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt
         return row
     except Exception as e:
         runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "FAILED", _now(),
-                           error_message=str(e)[:4000])
+                           error_message=str(e))
         raise
