@@ -15,6 +15,19 @@ def as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def aware(ts: dt.datetime) -> dt.datetime:
+    """``ts`` with its zone; without one it is taken as UTC, wherever the program runs."""
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def timestamp_literal(ts: dt.datetime) -> Column:
+    return F.lit(aware(ts)).cast("timestamp")
+
+
 def date_from_key(key) -> Column:
     """The calendar date of a ``yyyyMMdd`` key; NULL for NULL or impossible keys."""
     k = as_column(key)

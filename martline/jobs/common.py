@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.plans import dimensions, facts
+from martline.plans.warehouse_run import write_table
+from martline.session import fresh_path
 from martline.sources.tables import Tables
 
 
@@ -13,6 +15,11 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def written(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the table ``name`` of the warehouse at ``root`` (default: a new one); return it as written."""
+    return write_table(df, f"{root or fresh_path(df.sparkSession, 'warehouse')}/{name}")
+
+
 def sales_facts(t: Tables, with_sales_key: bool = False) -> DataFrame:
     """Fact rows of loading every sales batch of the folder."""
     return facts.load_sales_facts(t.sales_txn, t.customer_feed, t.product_feed, t.store_master,

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.functions.dates import timestamp_literal
 from martline.jobs.common import tables
 from martline.sources import incremental, zones
 from martline.sources.files import scan_parquet
-from martline.sources.provenance import run_timestamp, stamp
+from martline.sources.provenance import stamp
 from martline.session import fresh_path
 
 # Source query run by the sales source system.
@@ -57,9 +58,9 @@ def land_raw_sales(spark: SparkSession, folder: str, run_date: dt.date = dt.date
                    zone_path: str | None = None) -> DataFrame:
     """Land one arrival day of sales lines in the raw zone and return that day as landed."""
     s = zones.arrivals_on(tables(spark, folder).sales_txn, run_date)
-    extracted = stamp(s, "ORACLE", "source_table", "sales_txn", run_timestamp())
+    extracted = stamp(s, "ORACLE", "source_table", "sales_txn")
     zone = zone_path or fresh_path(spark, "raw_zone")
-    zones.land(extracted, zone, run_date)
+    zones.land(extracted, zone, run_date, "ORACLE")
     return zones.read_day(spark, zone, run_date, "ORACLE").select(*extracted.columns, "ingest_date")
 
 
@@ -68,7 +69,7 @@ def land_raw_customers(spark: SparkSession, folder: str, run_date: dt.date = dt.
     """Full extract of the customer source landed in the raw zone."""
     extracted = stamp(tables(spark, folder).customer_feed, "POSTGRES", "source_table", "customer_feed")
     zone = zone_path or fresh_path(spark, "raw_zone")
-    zones.land(extracted, zone, run_date)
+    zones.land(extracted, zone, run_date, "POSTGRES")
     return zones.read_day(spark, zone, run_date, "POSTGRES").select(*extracted.columns, "ingest_date")
 
 
@@ -78,7 +79,7 @@ def land_raw_products(spark: SparkSession, folder: str, run_date: dt.date = dt.d
     path = tables(spark, folder).path("product_feed")
     extracted = scan_parquet(spark, path)
     zone = zone_path or fresh_path(spark, "raw_zone")
-    zones.land(extracted, zone, run_date)
+    zones.land(extracted, zone, run_date, "PARQUET")
     return zones.read_day(spark, zone, run_date, "PARQUET").select(*extracted.columns, "ingest_date")
 
 
@@ -94,10 +95,11 @@ def incremental_sales_extract(spark: SparkSession, folder: str,
     source = tables(spark, folder).sales_txn.select(*INCREMENT_COLUMNS)
     _, mark = incremental.load_increment(source, target, "updated_at", last_mark)
     if mark == last_mark:
-        return source.limit(0).withColumn("new_mark", F.lit(mark).cast("timestamp"))
+        return source.limit(0).withColumn("new_mark", F.lit(None).cast("timestamp"))
     # The target also holds earlier increments: only what this one added is returned.
-    added = incremental.changed_since(source, "updated_at", last_mark).where(F.col("updated_at") <= F.lit(mark))
-    return added.withColumn("new_mark", F.lit(mark).cast("timestamp"))
+    added = incremental.changed_since(source, "updated_at", last_mark)
+    added = added.where(F.col("updated_at") <= timestamp_literal(mark))
+    return added.withColumn("new_mark", timestamp_literal(mark))
 
 
 def next_increment_preview(spark: SparkSession, folder: str, last_mark: dt.datetime = dt.datetime(2025, 6, 1),

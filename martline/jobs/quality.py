@@ -69,14 +69,18 @@ def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def _critical_nulls(t: Tables) -> DataFrame:
     lines = _latest_lines(t, ["txn_id", "line_no", "date_key", "product_id", "customer_id", "updated_at"])
+    current = latest_per_key(t.customer_feed.select("customer_id", "updated_at"), ["customer_id"], ["updated_at"])
+    return _null_checks(lines, current)
+
+
+def _null_checks(lines: DataFrame, customers: DataFrame) -> DataFrame:
     fact_checks = [
         q.Check("FACT_SALES", "NULL_DATE_KEY", "NULL_CHECK", F.col("date_key").isNull()),
         q.Check("FACT_SALES", "NULL_PRODUCT_KEY", "NULL_CHECK", F.col("product_id").isNull()),
         q.Check("FACT_SALES", "NULL_CUSTOMER_KEY", "NULL_CHECK", F.col("customer_id").isNull()),
     ]
-    current = latest_per_key(t.customer_feed.select("customer_id", "updated_at"), ["customer_id"], ["updated_at"])
     dim_checks = [q.Check("DIM_CUSTOMER", "NULL_CUSTOMER_ID", "NULL_CHECK", F.col("customer_id").isNull())]
-    return q.run_checks(lines, fact_checks).unionByName(q.run_checks(current, dim_checks))
+    return q.run_checks(lines, fact_checks).unionByName(q.run_checks(customers, dim_checks))
 
 
 def check_critical_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +88,14 @@ def check_critical_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _orphans(t: Tables) -> DataFrame:
-    spark = t.spark
-    lines = _latest_lines(t, ["txn_id", "line_no", "date_key", "product_id", "updated_at"])
-    calendar = dimensions.date_dimension(spark, dt.date(2023, 1, 1), dt.date(2025, 12, 31)).select(
+    return _orphan_checks(_latest_lines(t, ["txn_id", "line_no", "date_key", "product_id", "updated_at"]),
+                          t.product_feed)
+
+
+def _orphan_checks(lines: DataFrame, product_feed: DataFrame) -> DataFrame:
+    calendar = dimensions.date_dimension(lines.sparkSession, dt.date(2023, 1, 1), dt.date(2025, 12, 31)).select(
         F.col("date_key").alias("_dk"), F.lit(True).alias("_d"))
-    products = t.product_feed.select(F.col("product_id").alias("_pk")).distinct().withColumn("_p", F.lit(True))
+    products = product_feed.select(F.col("product_id").alias("_pk")).distinct().withColumn("_p", F.lit(True))
     # The calendar is bounded by its date range.
     j = lines.join(F.broadcast(calendar), F.col("date_key") == F.col("_dk"), "left").join(
         products, F.col("product_id") == F.col("_pk"), "left")
@@ -103,16 +110,15 @@ def check_orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _orphans(tables(spark, folder))
 
 
-def _freshness(t: Tables, as_of: dt.date) -> DataFrame:
+def _freshness(f: DataFrame, as_of: dt.date) -> DataFrame:
     day = dates.key_from_date(F.date_sub(F.lit(as_of), 1))
-    f = sales_facts(t).select("date_key")
     check = q.Check("FACT_SALES", "DATA_FRESHNESS", "DATE_CHECK", F.col("date_key") == day, expected=1,
                     status=lambda a: F.when(a > 0, "PASSED").otherwise("WARNING"))
-    return q.run_checks(f, [check])
+    return q.run_checks(f.select("date_key"), [check])
 
 
 def check_freshness(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
-    return _freshness(tables(spark, folder), as_of)
+    return _freshness(sales_facts(tables(spark, folder)), as_of)
 
 
 def profile_daily_load(spark: SparkSession, folder: str, d: int = 20240315) -> DataFrame:
@@ -126,7 +132,14 @@ def profile_daily_load(spark: SparkSession, folder: str, d: int = 20240315) -> D
 
 def warehouse_checks(t: Tables, as_of: dt.date) -> DataFrame:
     """The seven warehouse checks: critical NULLs, orphans and freshness."""
-    return q.union_results([_critical_nulls(t), _orphans(t), _freshness(t, as_of)])
+    return q.union_results([_critical_nulls(t), _orphans(t), _freshness(sales_facts(t), as_of)])
+
+
+def loaded_checks(facts_table: DataFrame, dim_customer: DataFrame, product_feed: DataFrame,
+                  as_of: dt.date) -> DataFrame:
+    """The same seven checks on the stored facts and customers, as a warehouse run does them."""
+    return q.union_results([_null_checks(facts_table, dim_customer), _orphan_checks(facts_table, product_feed),
+                            _freshness(facts_table, as_of)])
 
 
 def warehouse_quality_run(spark: SparkSession, folder: str, pipeline_name: str = "daily_etl_pipeline",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.jobs.common import dim_customer, dim_product, dim_store, sales_facts, tables
+from martline.plans.fact_table import staged
 from martline.plans.warehouse_run import Layout, daily_run, refresh_marts as refresh, source_to_marts
 from martline.session import fresh_path
 
@@ -38,4 +39,7 @@ def refresh_marts(spark: SparkSession, folder: str, root: str | None = None) ->
     """Recompute the monthly mart, the customer mart and the daily summary in full."""
     t = tables(spark, folder)
     layout = Layout(root or fresh_path(spark, "warehouse"))
-    return refresh(spark, sales_facts(t), dim_customer(t), dim_product(t), dim_store(t), t, layout)
+    # The facts feed three tables, so they are computed once.
+    loaded = staged(sales_facts(t), "facts")
+    found = refresh(loaded, dim_customer(t), dim_product(t), dim_store(t), t, layout)
+    return spark.createDataFrame([(name, df.count()) for name, df in found.items()], "table_name string, rows bigint")

@@ -97,8 +97,8 @@ def curate_sales_day(spark: SparkSession, folder: str, run_date: dt.date = dt.da
                      zone_root: str | None = None) -> DataFrame:
     """Curate one arrival day: land it raw, read that day's partition, write curated lines and quarantine.
 
-    Curated and quarantined rows are written partitioned by ``ingest_date`` with
-    dynamic overwrite, so rerunning the day replaces that day only.
+    Curated and quarantined rows have a folder per ``ingest_date``, so rerunning the
+    day replaces that day only.
     """
     from martline.plans.curate import CURATED_COLUMNS, curate_lines
     from martline.session import fresh_path
@@ -107,11 +107,11 @@ def curate_sales_day(spark: SparkSession, folder: str, run_date: dt.date = dt.da
 
     root = zone_root or fresh_path(spark, "zones")
     raw = stamp(zones.arrivals_on(tables(spark, folder).sales_txn, run_date), "ORACLE", "source_table", "sales_txn")
-    zones.land(raw, f"{root}/raw", run_date)
+    zones.land(raw, f"{root}/raw", run_date, "ORACLE")
     judged = curate_lines(zones.read_day(spark, f"{root}/raw", run_date, "ORACLE")).persist()
     curated = judged.where("accepted").select(*CURATED_COLUMNS)
     rejected = judged.where(~F.col("accepted")).select("txn_id", "line_no", "batch_id", "updated_at", "reasons")
-    zones.land(curated.withColumn("source_system", F.lit("ORACLE")), f"{root}/curated", run_date)
-    zones.land(rejected.withColumn("source_system", F.lit("ORACLE")), f"{root}/quarantine", run_date)
+    zones.land(curated, f"{root}/curated", run_date, "ORACLE")
+    zones.land(rejected, f"{root}/quarantine", run_date, "ORACLE")
     judged.unpersist()
-    return zones.read_day(spark, f"{root}/curated", run_date).select(*CURATED_COLUMNS)
+    return zones.read_day(spark, f"{root}/curated", run_date, "ORACLE").select(*CURATED_COLUMNS)

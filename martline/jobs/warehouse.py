@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions import dates, money
-from martline.jobs.common import dim_customer, dim_product, dim_store, revenue_facts, sales_facts, tables
+from martline.jobs.common import dim_customer, dim_product, dim_store, revenue_facts, sales_facts, tables, written
 from martline.operators import joins
 from martline.operators.dedupe import latest_per_key
 from martline.operators.keys import number_rows
@@ -17,16 +17,6 @@ from martline.operators.upsert import merge_by_key
 from martline.plans import dimensions, facts
 from martline.plans.dimensions import CUSTOMER_TRACKED
 
-FACT_OUTPUT = ["sales_key", "txn_id", "line_no", "batch_id", "date_key", "store_id", "customer_id", "product_id",
-               "promotion_key", "quantity_sold", "unit_price", "gross_amount", "discount_amount", "net_amount",
-               "cost_amount", "profit_amount"]
-
-
-def load_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sales batch loaded in order, skipping fact keys an earlier batch loaded."""
-    f = sales_facts(tables(spark, folder), with_sales_key=True)
-    return f.withColumn("discount_amount", F.col("discount_amount").try_cast("decimal(10,2)")).select(*FACT_OUTPUT)
-
 
 def product_sales_range(spark: SparkSession, folder: str, product_id: str = "P00000000",
                         from_key: int = 20240101, to_key: int = 20240331) -> DataFrame:
@@ -78,20 +68,21 @@ def finance_snowflake_view(spark: SparkSession, folder: str) -> DataFrame:
         "revenue_amount", "cost_amount", "tax_amount")
 
 
-def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_customer(tables(spark, folder), keyed=True)
+def build_customer_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the versioned customer dimension into the warehouse at ``root`` and return it."""
+    return written(dim_customer(tables(spark, folder), keyed=True), "dim_customer", root)
 
 
-def build_product_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_product(tables(spark, folder), keyed=True)
+def build_product_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return written(dim_product(tables(spark, folder), keyed=True), "dim_product", root)
 
 
-def build_store_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_store(tables(spark, folder), keyed=True)
+def build_store_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return written(dim_store(tables(spark, folder), keyed=True), "dim_store", root)
 
 
-def load_category_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.category_dimension(tables(spark, folder).category_tree)
+def load_category_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return written(dimensions.category_dimension(tables(spark, folder).category_tree), "dim_category", root)
 
 
 def _before(feed: DataFrame, b: int) -> DataFrame:
@@ -173,7 +164,7 @@ UPSERT_COLUMNS = ["product_id", "product_name", "category_id", "brand_id", "unit
 def upsert_products(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
     """Merge the latest product records from ``cutoff`` on into the table as it stood before it."""
     feed = tables(spark, folder).product_feed.select(*UPSERT_COLUMNS)
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = dates.timestamp_literal(cutoff)
     target = latest_per_key(feed.where(F.col("updated_at") < ts), ["product_id"], ["updated_at"])
     source = latest_per_key(feed.where(F.col("updated_at") >= ts), ["product_id"], ["updated_at"])
     return merge_by_key(target, source, ["product_id"])
@@ -189,10 +180,10 @@ def append_fact_partition(spark: SparkSession, folder: str, partition_value: int
         tables(spark, folder).sales_txn.select("txn_id", "line_no", "date_key", "store_id", "customer_id",
                                                "product_id", "quantity", "unit_price", "updated_at"),
         ["txn_id", "line_no"], ["updated_at"]).drop("updated_at")
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or dates.utc_now()
     path = fact_path or fresh_path(spark, "fact_sales")
     facts.append_partition(lines, path, batch_id, stamp, partition_value)
-    out = spark.read.parquet(path).where(F.col("created_at") == F.lit(stamp).cast("timestamp"))
+    out = spark.read.parquet(path).where(F.col("created_at") == dates.timestamp_literal(stamp))
     return out.select("txn_id", "line_no", "date_key", "store_id", "customer_id", "product_id", "quantity",
                       "unit_price", "source_system", "batch_id", "created_at", "updated_at_load")
 

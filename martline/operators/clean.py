@@ -6,10 +6,13 @@ two keys that differ only in padding both survive the duplicate step.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampType
 
 from martline.functions.text import trim_spaces
 
@@ -18,12 +21,19 @@ def drop_nulls(df: DataFrame, columns) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 
 
+def _fits(value: object, column_type: DataType) -> bool:
+    """Whether a default is of the column's kind; a truth value is not a number."""
+    kinds = {BooleanType: bool, StringType: str, NumericType: (int, float, Decimal), TimestampType: dt.datetime,
+             DateType: dt.date}
+    found = next((kind for t, kind in kinds.items() if isinstance(column_type, t)), object)
+    return isinstance(value, found) and not (isinstance(value, bool) and isinstance(column_type, NumericType))
+
+
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill NULLs column by column with a value cast to the column's type."""
-    types = dict(df.dtypes)
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in defaults.items() if c in types}
-    )
+    """Fill NULLs column by column; a default of another kind than its column is ignored."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fitting = {c: v for c, v in defaults.items() if c in types and _fits(v, types[c])}
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in fitting.items()})
 
 
 def drop_duplicate_keys(df: DataFrame, keys) -> DataFrame:

@@ -6,7 +6,7 @@ open end is 9999-12-31 and the last version carries ``is_current = 'Y'``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,6 +59,47 @@ def build_versions(changes: DataFrame, key: str, order_col: str, tracked: Sequen
     return versions
 
 
+def compare_versions(stored: DataFrame, versions: DataFrame, key: str, surrogate: str, last_key: int) -> DataFrame:
+    """Every version of ``stored`` or ``versions``, with what becomes of it in ``change``.
+
+    A version is known by ``key`` and ``effective_date``: 'opened' if it is new, 'removed' if it
+    is gone (its stored values are shown), 'updated' if another column differs, else 'kept'.
+    Stored versions keep their ``surrogate``; new ones are numbered after ``last_key``.
+    """
+    shown = [c for c in stored.columns if c not in (key, "effective_date", surrogate)]
+    old = stored.select(F.col(key).alias("_key"), F.col("effective_date").alias("_day"), surrogate,
+                        F.struct(*shown).alias("_old"))
+    new = versions.select(key, "effective_date", F.struct(*shown).alias("_new"))
+    both = new.join(old, F.col(key).eqNullSafe(F.col("_key")) & (F.col("effective_date") == F.col("_day")), "full_outer")
+    gone = F.col("_new").isNull()
+    change = (F.when(F.col("_old").isNull(), "opened").when(gone, "removed")
+              .when(F.col("_old").eqNullSafe(F.col("_new")), "kept").otherwise("updated"))
+    rows = both.select(surrogate, F.when(gone, F.col("_key")).otherwise(F.col(key)).alias(key),
+                       F.coalesce("effective_date", "_day").alias("effective_date"), change.alias("change"),
+                       F.coalesce("_new", "_old").alias("_shown")).select("*", "_shown.*").drop("_shown")
+    opened = number_rows(rows.where(F.col("change") == "opened").drop(surrogate), [key, "effective_date"], surrogate,
+                         base=last_key)
+    return rows.where(F.col("change") != "opened").unionByName(opened).select(*stored.columns, "change")
+
+
+def apply_changes(stored: DataFrame, feed: DataFrame, build: Callable[[DataFrame, bool], DataFrame], key: str,
+                  surrogate: str, arrived: DataFrame | None = None) -> DataFrame:
+    """Bring a stored dimension up to its whole change log ``feed``; see ``compare_versions``.
+
+    ``build`` folds a change log into versions. Only keys that occur in ``arrived``, the rows
+    that came since the last call, are built anew (all keys without it), so late changes take
+    their place in the history and other keys cost nothing but a copy.
+    """
+    last_key = stored.agg(F.coalesce(F.max(surrogate), F.lit(0))).first()[0]
+    if arrived is None:
+        return compare_versions(stored, build(feed, False), key, surrogate, last_key)
+    touched = arrived.select(F.col(key).alias("_touched")).distinct()
+    hit = F.col(key).eqNullSafe(F.col("_touched"))
+    renewed = compare_versions(stored.join(touched, hit, "left_semi"),
+                               build(feed.join(touched, hit, "left_semi"), False), key, surrogate, last_key)
+    return renewed.unionByName(stored.join(touched, hit, "left_anti").withColumn("change", F.lit("kept")))
+
+
 def current_versions(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("is_current") == "Y")
 

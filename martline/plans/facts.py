@@ -4,14 +4,16 @@ A sales line becomes a fact when it passes the load rules and its
 (date_key, product_id, customer_id, store_id) key was not loaded by an earlier
 batch. Processing batches one after another is equivalent to one declarative
 rule: a line is inserted exactly when its batch is the first batch holding an
-accepted line with that key. That is a grouped minimum and a semi-join on
-(key, batch_id), so a whole history loads in one job, and reloading any batch
-adds nothing.
+accepted line with that key. That is a minimum over the key, so a whole history
+loads in one job, and reloading any batch adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.functions import dates, money
@@ -31,6 +33,7 @@ LOAD_RULES = [
     "price_not_positive",
     "cost_missing",
     "net_not_positive",
+    "amount_too_large",
 ]
 
 FACT_COLUMNS = [
@@ -53,6 +56,9 @@ def line_rule_conditions(customer_known: Column | None = None, product_known: Co
                          store_known: Column | None = None) -> list[tuple[str, Column]]:
     """Broken-rule conditions of a sales line; lookups are optional flags."""
     net = F.col("net_amount")
+    # Amounts that don't fit their type are NULL although their factors are not.
+    too_large = F.col("quantity").isNotNull() & (
+        (F.col("unit_price").isNotNull() & net.isNull()) | (F.col("cost_price").isNotNull() & F.col("cost_amount").isNull()))
     rules = []
     if customer_known is not None:
         rules.append(("customer_missing", F.col("customer_id").isNull() | customer_known.isNull()))
@@ -65,7 +71,8 @@ def line_rule_conditions(customer_known: Column | None = None, product_known: Co
         ("quantity_not_positive", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
         ("price_not_positive", F.coalesce(F.col("unit_price") <= 0, F.lit(True))),
         ("cost_missing", F.col("cost_price").isNull()),
-        ("net_not_positive", F.coalesce(net <= 0, F.lit(True))),
+        ("net_not_positive", F.coalesce(net <= 0, ~too_large)),
+        ("amount_too_large", too_large),
     ]
     return rules
 
@@ -91,6 +98,12 @@ def judge_sales_lines(lines: DataFrame, customers: DataFrame, products: DataFram
     )
 
 
+def first_batches(accepted: DataFrame) -> DataFrame:
+    """Of the accepted lines with one fact key, those of the first batch that holds any."""
+    first = F.min("batch_id").over(Window.partitionBy(*FACT_KEY))
+    return accepted.withColumn("_first", first).where(F.col("batch_id") == F.col("_first")).drop("_first")
+
+
 def load_sales_facts(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
                      with_sales_key: bool = True) -> DataFrame:
     """Fact rows produced by loading every batch of ``sales`` in ascending ``batch_id``.
@@ -103,14 +116,15 @@ def load_sales_facts(sales: DataFrame, customers: DataFrame, products: DataFrame
         "txn_id", "line_no", "batch_id", "date_key", "store_id", "customer_id", "product_id", "promotion_key",
         "channel_id", "source_id", "quantity", "unit_price", "cost_price", "discount_rate", "tax_rate", "updated_at",
     ]
-    # Lines without a batch belong to no load; filtering them here also keeps both
-    # uses of the deduplicated batch identical, so Spark reuses its shuffle.
+    # Lines without a batch belong to no load.
     lines = sales.select(*wanted).where(F.col("batch_id").isNotNull())
-    per_batch = latest_per_key(lines, ["batch_id", *LINE_KEY], ["updated_at"])
-    accepted = judge_sales_lines(per_batch, customers, products, stores).where("accepted")
-    first_batch = accepted.groupBy(*FACT_KEY).agg(F.min("batch_id").alias("batch_id"))
-    facts = accepted.join(first_batch, [*FACT_KEY, "batch_id"], "left_semi")
-    facts = facts.withColumnRenamed("quantity", "quantity_sold").select(*FACT_COLUMNS)
+    per_batch = latest_per_key(lines, ["batch_id", *LINE_KEY], ["updated_at"]).withColumns(money.sales_amounts())
+    # A line's own values are checked before the lookups, so these see good lines only.
+    good = per_batch.where(~reduce(or_, (broken for _, broken in line_rule_conditions())))
+    accepted = (good.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+                .join(products.select("product_id").distinct(), "product_id", "left_semi")
+                .join(F.broadcast(stores.select("store_id").distinct()), "store_id", "left_semi"))
+    facts = first_batches(accepted).withColumnRenamed("quantity", "quantity_sold").select(*FACT_COLUMNS)
     if with_sales_key:
         facts = number_rows(facts, LINE_KEY + ["batch_id"], "sales_key")
         facts = facts.select("sales_key", *FACT_COLUMNS)
@@ -145,19 +159,24 @@ def revenue_facts(facts: DataFrame, channels: DataFrame, sources: DataFrame) ->
 
 def resolve_fact_keys(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_store: DataFrame) -> DataFrame:
-    """Surrogate keys of the customer, product and store versions valid on the sale day."""
+    """Surrogate keys of the customer, product and store versions valid on the sale day.
+
+    ``customer_version`` and so on are the days these versions took effect. The store list
+    has a fixed, small size and is broadcast.
+    """
     from martline.operators.scd import version_on
 
     day = facts.withColumn("_sale_day", dates.date_from_key("date_key"))
-    day = version_on(day, dim_customer, "customer_id", "_sale_day", ["customer_key"])
-    day = version_on(day, dim_product, "product_id", "_sale_day", ["product_key"])
-    day = version_on(day, F.broadcast(dim_store), "store_id", "_sale_day", ["store_key"])
+    for entity, versions in {"customer": dim_customer, "product": dim_product, "store": dim_store}.items():
+        versions = versions.withColumn(f"{entity}_version", F.col("effective_date"))
+        day = version_on(day, F.broadcast(versions) if entity == "store" else versions, f"{entity}_id", "_sale_day",
+                         [f"{entity}_key", f"{entity}_version"])
     return day.drop("_sale_day")
 
 
 def stamp_load_audit(facts: DataFrame, loaded_at, source_system: str = "SPARK") -> DataFrame:
     """Audit columns of a load: source system and one load timestamp for the run."""
-    ts = F.lit(loaded_at).cast("timestamp")
+    ts = dates.timestamp_literal(loaded_at)
     return facts.withColumns({"source_system": F.lit(source_system), "created_at": ts, "updated_at_load": ts})
 
 

@@ -1,24 +1,30 @@
-"""Logged warehouse runs: the daily load and the scheduled source-to-marts flow.
+"""Logged warehouse runs: the first build, the daily load and the scheduled source-to-marts flow.
 
 A run opens a RUNNING row in the run log, does its steps, and closes with
 SUCCESS or, on any error, FAILED with the message (the error is then raised).
-Every table a run writes is keyed so a rerun of the same day replaces rather
-than adds: facts skip keys already loaded, summaries and marts overwrite their
-day, month or whole table, and only the logs grow.
+A rerun of the same day changes only the logs: facts and quarantined lines already
+stored are skipped, summaries and marts replace their day, month or whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.functions.dates import utc_now
 from martline.operators import maintenance
-from martline.operators.dedupe import latest_per_key
-from martline.operators.keys import number_rows
+from martline.operators import quality as q
+from martline.operators.scd import apply_changes
 from martline.plans import dimensions, facts, marts, runs
+from martline.plans.curate import CURATED_COLUMNS, curate_lines
+from martline.plans.fact_table import SOURCE_COLUMNS, load_lines, staged
+from martline.session import exists
+from martline.sources import zones
+from martline.sources.provenance import stamp
 from martline.sources.tables import Tables
 
 
@@ -34,50 +40,60 @@ class Layout:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def logged(spark: SparkSession, layout: Layout, pipeline_name: str, run_date: dt.date,
+           steps: Callable[[int], tuple[str, int, int]]) -> dict:
+    """Do ``steps`` (run id to closing status, rows processed, rows failed) inside one logged run."""
+    log = layout.etl_run_log
+    run_id, start = runs.next_run_id(spark, log), utc_now()
+    runs.log_run_state(spark, log, run_id, pipeline_name, run_date, start, "RUNNING")
+    try:
+        status, processed, failed = steps(run_id)
+    except Exception as e:
+        runs.log_run_state(spark, log, run_id, pipeline_name, run_date, start, "FAILED", utc_now(),
+                           error_message=str(e))
+        raise
+    return runs.log_run_state(spark, log, run_id, pipeline_name, run_date, start, status, utc_now(), processed, failed)
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and return it as written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-FACT_TABLE_COLUMNS = ["sales_key", *facts.FACT_COLUMNS]
+def renew_dimension(path: str, feed: DataFrame, build: Callable[[DataFrame, bool], DataFrame], entity: str,
+                    arrived: DataFrame | None = None) -> DataFrame:
+    """Bring the versions stored at ``path`` up to ``feed``; those it holds keep their keys."""
+    spark = feed.sparkSession
+    if not exists(spark, path):
+        return write_table(build(feed, True), path)
+    renewed = apply_changes(spark.read.parquet(path), feed, build, f"{entity}_id", f"{entity}_key", arrived)
+    # Written elsewhere first: the table can't be replaced while it is read.
+    renewed = staged(renewed, f"{entity}-versions")
+    return write_table(renewed.where(F.col("change") != "removed").drop("change"), path)
 
 
-def load_fact_day(spark: SparkSession, t: Tables, fact_path: str, quarantine_path: str, batch_id: int,
-                  day_key: int) -> tuple[int, int]:
-    """Load one batch's lines of one sale day; returns (inserted, rejected).
+def write_dimensions(t: Tables, layout: Layout, customers: DataFrame, arrived: DataFrame | None = None
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the customer, product and store versions that facts refer to."""
+    return (renew_dimension(layout.dim_customer, customers, dimensions.customer_history, "customer", arrived),
+            renew_dimension(layout.dim_product, t.product_feed, dimensions.product_history, "product"),
+            renew_dimension(layout.dim_store, t.store_master, dimensions.store_history, "store"))
+
+
+def load_sales(t: Tables, layout: Layout, lines: DataFrame,
+               dims: tuple[DataFrame, DataFrame, DataFrame]) -> int:
+    return load_lines(lines, t.customer_feed, t.product_feed, t.store_master, dims, layout.fact_sales,
+                      layout.quarantine_sales, utc_now())
 
-    A line is inserted unless its fact key is already in the fact table, so a
-    rerun inserts nothing. Rejected lines go to the quarantine with their reasons.
-    """
-    existing = spark.read.parquet(fact_path)
-    wanted = ["txn_id", "line_no", "batch_id", "date_key", "store_id", "customer_id", "product_id", "promotion_key",
-              "channel_id", "source_id", "quantity", "unit_price", "cost_price", "discount_rate", "tax_rate",
-              "updated_at"]
-    lines = t.sales_txn.where((F.col("batch_id") == batch_id) & (F.col("date_key") == day_key)).select(*wanted)
-    judged = facts.judge_sales_lines(latest_per_key(lines, ["txn_id", "line_no"], ["updated_at"]),
-                                     t.customer_feed, t.product_feed, t.store_master).persist()
-    rejected = judged.where(~F.col("accepted"))
-    n_rejected = rejected.count()
-    if n_rejected:
-        rejected.select("txn_id", "line_no", "batch_id", "date_key", "reasons").write.mode("append").parquet(
-            quarantine_path)
-    # The fact key contains the day, so only that day's partition can hold a match.
-    loaded = existing.where(F.col("date_key") == day_key).select(*facts.FACT_KEY).distinct()
-    new = judged.where("accepted").join(loaded, facts.FACT_KEY, "left_anti")
-    new = new.withColumnRenamed("quantity", "quantity_sold").select(*facts.FACT_COLUMNS).persist()
-    n_new = new.count()
-    if n_new:
-        base = existing.agg(F.coalesce(F.max("sales_key"), F.lit(0))).first()[0]
-        keyed = number_rows(new, ["txn_id", "line_no", "batch_id"], "sales_key", base=base)
-        keyed.select(*FACT_TABLE_COLUMNS).write.mode("append").partitionBy("date_key").parquet(fact_path)
-    judged.unpersist()
-    new.unpersist()
-    return n_new, n_rejected
+
+def load_all_sales(spark: SparkSession, t: Tables, layout: Layout) -> dict:
+    """Load every sales batch into the stored fact table, as one logged run."""
+    def steps(run_id: int) -> tuple[str, int, int]:
+        rejected = load_sales(t, layout, t.sales_txn, write_dimensions(t, layout, t.customer_feed))
+        return "SUCCESS", spark.read.parquet(layout.fact_sales).count(), rejected
+
+    return logged(spark, layout, "load_sales_facts", utc_now().date(), steps)
 
 
 def replace_summaries(spark: SparkSession, layout: Layout, day_key: int) -> None:
@@ -92,122 +108,136 @@ def replace_summaries(spark: SparkSession, layout: Layout, day_key: int) -> None
      .parquet(layout.agg_monthly_sales_summary))
 
 
-def refresh_marts(spark: SparkSession, facts_df: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                  dim_store: DataFrame, t: Tables, layout: Layout, min_year: int = 2024) -> DataFrame:
-    """Recompute both marts and the daily summary in full, overwriting them; returns row counts per table."""
-    outputs = {
-        "mv_sales_monthly_summary": marts.monthly_category_region_mart(
-            facts_df, dim_product, dim_store, t.category_tree, t.geo_region, min_year),
-        "mv_customer_analytics": marts.customer_analytics_mart(facts_df, dim_customer, t.geo_region),
-        "agg_daily_sales_summary_full": marts.daily_sales_summary(facts_df),
+def refresh_marts(facts_df: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
+                  t: Tables, layout: Layout, min_year: int = 2024) -> dict[str, DataFrame]:
+    """Recompute both marts and the daily summary in full; returns the written tables by name."""
+    monthly = marts.monthly_category_region_mart(facts_df, dim_product, dim_store, t.category_tree, t.geo_region,
+                                                 min_year)
+    customers = marts.customer_analytics_mart(facts_df, dim_customer, t.geo_region)
+    daily = marts.daily_sales_summary(facts_df)
+    # One row a day, in the folders that a daily run replaces one by one.
+    daily.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "date_key").parquet(layout.agg_daily_sales_summary)
+    return {
+        "mv_sales_monthly_summary": write_table(monthly, layout.mv_sales_monthly_summary),
+        "mv_customer_analytics": write_table(customers, layout.mv_customer_analytics),
+        "agg_daily_sales_summary": facts_df.sparkSession.read.schema(daily.schema).parquet(
+            layout.agg_daily_sales_summary),
     }
-    counts = []
-    for name, df in outputs.items():
-        path = getattr(layout, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tuple[dt.date, dt.date]) -> DataFrame:
+    """Build every dimension, fact, summary and mart from the whole source history.
+
+    Returns ``table_name``, ``row_count`` and ``net_total`` of each written table.
+    """
+    written: dict[str, tuple[DataFrame, str | None]] = {}
+
+    def steps(run_id: int) -> tuple[str, int, int]:
+        customers, products, stores = dims = write_dimensions(t, layout, t.customer_feed)
+        lists = {
+            "dim_date": dimensions.date_dimension(spark, *calendar, t.holiday_date),
+            "dim_category": dimensions.category_dimension(t.category_tree),
+            "dim_region": t.geo_region, "dim_channel": t.sales_channel, "dim_source": t.data_source,
+        }
+        written.update({name: (write_table(df, getattr(layout, name)), None) for name, df in lists.items()})
+        written.update(dim_customer=(customers, None), dim_product=(products, None), dim_store=(stores, None))
+        rejected = load_sales(t, layout, t.sales_txn, dims)
+        loaded = spark.read.parquet(layout.fact_sales)
+        revenue = facts.revenue_facts(loaded, t.sales_channel, t.data_source)
+        monthly = marts.monthly_sales_summary(loaded)
+        monthly.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "year", "month_number").parquet(layout.agg_monthly_sales_summary)
+        refreshed = refresh_marts(loaded, customers, products, stores, t, layout)
+        written.update(
+            fact_sales=(loaded, "net_amount"),
+            fact_revenue=(write_table(revenue, layout.fact_revenue), "revenue_amount"),
+            agg_monthly_sales_summary=(spark.read.schema(monthly.schema).parquet(layout.agg_monthly_sales_summary),
+                                       "total_net_amount"))
+        for name, df in refreshed.items():
+            total = next(c for c in ("total_net_amount", "total_revenue") if c in df.columns)
+            written[name] = (df, total)
+        return "SUCCESS", loaded.count(), rejected
+
+    logged(spark, layout, "build_warehouse", utc_now().date(), steps)
+    rows = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                   (F.coalesce(F.sum(total), F.lit(0)) if total else F.lit(None)).cast("decimal(22,2)")
+                   .alias("net_total")) for name, (df, total) in written.items()]
+    return q.union_results(rows)
+
+
+def check_facts(spark: SparkSession, t: Tables, layout: Layout, as_of: dt.date, run_id: int) -> DataFrame:
+    """Run the seven checks on the stored facts and log them; returns the logged rows."""
+    from martline.jobs.quality import loaded_checks
+
+    found = loaded_checks(spark.read.parquet(layout.fact_sales), spark.read.parquet(layout.dim_customer),
+                          t.product_feed, as_of)
+    return runs.append_quality_log(found.withColumn("run_id", F.lit(run_id).cast("bigint")), layout.dq_check_log)
 
 
 def daily_run(spark: SparkSession, t: Tables, layout: Layout, run_date: dt.date, batch_id: int,
               as_of: dt.date, pipeline_name: str = "SP_RUN_DAILY_ETL_PIPELINE") -> dict:
-    """One logged day of the warehouse; returns the closing run-log row."""
-    from martline.jobs.quality import warehouse_checks
+    """One logged day of the warehouse; returns the closing run-log row.
 
-    run_log = layout.etl_run_log
-    run_id = runs.next_run_id(spark, run_log)
-    start = _now()
-    runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "RUNNING")
+    Without a stored fact table, the batches before ``batch_id`` are loaded first.
+    """
     day_key = int(run_date.strftime("%Y%m%d"))
-    try:
-        if not _exists(spark, layout.fact_sales):
-            earlier = facts.load_sales_facts(t.sales_txn.where(F.col("batch_id") < batch_id), t.customer_feed,
-                                             t.product_feed, t.store_master)
-            maintenance.write_partitioned(earlier.select(*FACT_TABLE_COLUMNS), layout.fact_sales, "date_key")
-        _, rejected = load_fact_day(spark, t, layout.fact_sales, layout.quarantine_sales, batch_id, day_key)
-        dim_customer = dimensions.customer_history(t.customer_feed.where(F.col("batch_id") <= batch_id))
-        dim_customer.write.mode("overwrite").parquet(f"{layout.dim_customer}/batch={batch_id}")
-        dim_customer = spark.read.parquet(f"{layout.dim_customer}/batch={batch_id}")
+
+    def steps(run_id: int) -> tuple[str, int, int]:
+        batch = F.col("batch_id")
+        if not exists(spark, layout.fact_sales):
+            before = write_dimensions(t, layout, t.customer_feed.where(batch < batch_id))
+            load_sales(t, layout, t.sales_txn.where(batch < batch_id), before)
+        dims = write_dimensions(t, layout, t.customer_feed.where(batch <= batch_id),
+                                t.customer_feed.where(batch == batch_id))
+        lines = t.sales_txn.where((batch == batch_id) & (F.col("date_key") == day_key))
+        rejected = load_sales(t, layout, lines, dims)
         replace_summaries(spark, layout, day_key)
-        checks = warehouse_checks(t, as_of).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        runs.append_quality_log(checks, layout.dq_check_log)
+        check_facts(spark, t, layout, as_of, run_id)
         fact_table = spark.read.parquet(layout.fact_sales)
-        refresh_marts(spark, fact_table, dim_customer, dimensions.product_history(t.product_feed, keyed=False),
-                      dimensions.store_history(t.store_master, keyed=False), t, layout)
-        maintenance.column_statistics(fact_table, "fact_sales").write.mode("overwrite").parquet(
-            layout.table_statistics)
-        processed = fact_table.where(F.col("date_key") == day_key).count()
+        refresh_marts(fact_table, *dims, t, layout)
+        write_table(maintenance.column_statistics(fact_table, "fact_sales"), layout.table_statistics)
         runs.log_lineage(spark, layout.lineage_log, pipeline_name, run_id, [
             ("sales_txn", "fact_sales", "load day"), ("customer_feed", "dim_customer", "type 2 history"),
             ("fact_sales", "agg_daily_sales_summary", "daily summary"),
             ("fact_sales", "mv_sales_monthly_summary", "monthly mart")])
-        return runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "SUCCESS", _now(),
-                                  processed, rejected)
-    except Exception as e:
-        runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "FAILED", _now(),
-                           error_message=str(e))
-        raise
+        return "SUCCESS", fact_table.where(F.col("date_key") == day_key).count(), rejected
+
+    return logged(spark, layout, pipeline_name, run_date, steps)
 
 
 def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt.date,
                     pipeline_name: str = "daily_etl_pipeline") -> dict:
-    """The scheduled flow for one run date: extract, curate, load, check, gate the marts, log.
+    """The scheduled flow for one run date: extract, curate, load, check, refresh the marts, log.
 
     Sales arriving on the run date are landed raw, curated and loaded into the
-    fact table (skipping keys already loaded); customer, product and store
-    extracts are landed whole and folded into their versioned dimensions. Marts
-    refresh only when no quality check of the run FAILED.
+    fact table; the customer extract is landed whole and folded into its versions.
+    The marts and the daily summary refresh only when no check of the loaded facts
+    FAILED; otherwise the run ends as PARTIAL_SUCCESS.
     """
-    from martline.jobs.quality import warehouse_checks
-    from martline.operators import quality as q
-    from martline.plans.curate import curate_lines
-    from martline.sources import zones
-    from martline.sources.provenance import run_timestamp, stamp
-
-    run_log = layout.etl_run_log
-    run_id = runs.next_run_id(spark, run_log)
-    start = _now()
-    runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "RUNNING")
-    try:
-        ts = run_timestamp()
-        zones.land(stamp(zones.arrivals_on(t.sales_txn, run_date), "ORACLE", "source_table", "sales_txn", ts),
-                   layout.raw, run_date)
-        zones.land(stamp(t.customer_feed, "POSTGRES", "source_table", "customer_feed", ts), layout.raw, run_date)
-        raw_sales = zones.read_day(spark, layout.raw, run_date, "ORACLE")
-        judged = curate_lines(raw_sales)
-        curated = judged.where("accepted").drop("reasons", "accepted")
-        failed = judged.where(~F.col("accepted")).count()
-        customers = zones.read_day(spark, layout.raw, run_date, "POSTGRES")
-        accepted = facts.judge_sales_lines(curated.drop(*[c for c in ("gross_amount", "discount_amount",
-                                                                      "net_amount", "cost_amount", "profit_amount",
-                                                                      "profit_margin") if c in curated.columns]),
-                                           customers, t.product_feed, t.store_master).where("accepted")
-        if _exists(spark, layout.fact_sales):
-            # Only the sale days present in this arrival can hold an already loaded key.
-            days = [r[0] for r in accepted.select("date_key").distinct().collect()]
-            loaded = spark.read.parquet(layout.fact_sales).where(F.col("date_key").isin(days))
-            accepted = accepted.join(loaded.select(*facts.FACT_KEY).distinct(), facts.FACT_KEY, "left_anti")
-        new = accepted.withColumnRenamed("quantity", "quantity_sold").select(*facts.FACT_COLUMNS)
-        new.write.mode("append").partitionBy("date_key").parquet(layout.fact_sales)
+    def steps(run_id: int) -> tuple[str, int, int]:
+        raw_sales, raw_customers = f"{layout.raw}/sales_txn", f"{layout.raw}/customer_feed"
+        now = utc_now()
+        zones.land(stamp(zones.arrivals_on(t.sales_txn, run_date), "ORACLE", "source_table", "sales_txn", now),
+                   raw_sales, run_date, "ORACLE")
+        zones.land(stamp(t.customer_feed, "POSTGRES", "source_table", "customer_feed", now), raw_customers, run_date,
+                   "POSTGRES")
+        judged = staged(curate_lines(zones.read_day(spark, raw_sales, run_date, "ORACLE")), "curated-lines")
+        good, bad = judged.where("accepted"), judged.where(~F.col("accepted"))
+        zones.land(good.select(*CURATED_COLUMNS), f"{layout.curated}/sales_txn", run_date, "ORACLE")
+        zones.land(bad.select("txn_id", "line_no", "batch_id", "reasons"), f"{layout.curated}/rejected", run_date,
+                   "ORACLE")
+        customers = zones.read_day(spark, raw_customers, run_date, "POSTGRES")
+        dims = write_dimensions(t, layout, customers)
+        lines = good.select(*SOURCE_COLUMNS)
+        rejected = load_sales(t, layout, lines, dims) + bad.count()
+        open_ = q.gate(check_facts(spark, t, layout, run_date, run_id)).first()["gate_open"]
         fact_table = spark.read.parquet(layout.fact_sales)
-        checks = warehouse_checks(t, run_date).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        logged = runs.append_quality_log(checks, layout.dq_check_log)
-        gate_open = q.gate(logged).first()["gate_open"]
-        if gate_open:
-            refresh_marts(spark, fact_table, dimensions.customer_history(customers, keyed=False),
-                          dimensions.product_history(t.product_feed, keyed=False),
-                          dimensions.store_history(t.store_master, keyed=False),
-                          t, layout)
+        if open_:
+            refresh_marts(fact_table, *dims, t, layout)
         runs.log_lineage(spark, layout.lineage_log, pipeline_name, run_id, [
             ("sales_txn", "raw_sales", "extract"), ("raw_sales", "curated_sales", "curate"),
             ("curated_sales", "fact_sales", "load")])
-        processed = fact_table.count()
-        status = "SUCCESS" if gate_open else "PARTIAL_SUCCESS"
-        row = runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, status, _now(), processed,
-                                 failed)
-        row["gate_open"] = gate_open
-        return row
-    except Exception as e:
-        runs.log_run_state(spark, run_log, run_id, pipeline_name, run_date, start, "FAILED", _now(),
-                           error_message=str(e))
-        raise
+        return "SUCCESS" if open_ else "PARTIAL_SUCCESS", fact_table.count(), rejected
+
+    return logged(spark, layout, pipeline_name, run_date, steps)

@@ -35,6 +35,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/martline/{name}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``; a store that can't be reached raises an error."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable (shared) directory."""
     if not spark.sparkContext.getCheckpointDir():

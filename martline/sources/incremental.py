@@ -1,4 +1,7 @@
-"""High-water-mark extracts: rows changed after the last mark, and the next mark."""
+"""High-water-mark extracts: rows changed after the last mark, and the next mark.
+
+Marks are datetimes in UTC without a zone, whatever zone the program runs in.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +10,32 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.functions.dates import timestamp_literal
+
+EPOCH = dt.datetime(1970, 1, 1)
+
 
 def changed_since(df: DataFrame, column: str, last_mark: dt.datetime | None) -> DataFrame:
     """Rows strictly after ``last_mark`` (all rows when it is None); pushed down to the scan."""
     if last_mark is None:
         return df
-    return df.where(F.col(column) > F.lit(last_mark).cast("timestamp"))
+    return df.where(F.col(column) > timestamp_literal(last_mark))
 
 
 def extract_increment(df: DataFrame, column: str, last_mark: dt.datetime | None
                       ) -> tuple[DataFrame, dt.datetime | None]:
-    """Rows changed after ``last_mark`` and the new mark (a typed timestamp).
+    """Rows changed after ``last_mark`` and the new mark.
 
     The mark is one aggregate. The returned rows are bounded by it as well, so a
     source that grows while the DataFrame is re-read lazily never returns a row
     the next extract would return again. An empty increment keeps ``last_mark``.
     """
     changed = changed_since(df, column, last_mark)
-    mark = changed.agg(F.max(column)).first()[0]
-    if mark is None:
+    micros = changed.agg(F.unix_micros(F.max(column))).first()[0]
+    if micros is None:
         return changed.limit(0), last_mark
-    rows = changed.where(F.col(column) <= F.lit(mark).cast("timestamp"))
-    return rows, mark
+    mark = EPOCH + dt.timedelta(microseconds=micros)
+    return changed.where(F.col(column) <= timestamp_literal(mark)), mark
 
 
 def preview(rows: DataFrame, column: str, ties: list[str], n: int = 5) -> DataFrame:

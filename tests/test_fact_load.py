@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from martline.jobs import warehouse
+from martline.jobs import build, warehouse
 from martline.plans import facts
 
 D = Decimal
@@ -65,7 +65,7 @@ def test_reasons_are_ordered(spark):
 
 
 def test_sales_keys_unique_and_amount_identities(spark, sf001):
-    f = warehouse.load_sales_facts(spark, sf001)
+    f = build.load_sales_facts(spark, sf001)
     n = f.count()
     assert f.select("sales_key").distinct().count() == n
     assert f.select("txn_id", "line_no").distinct().count() == n
@@ -80,7 +80,7 @@ def test_quarantine_accepts_exactly_the_load_candidates(spark, sf001):
 
     q = quality.quarantine_sales(spark, sf001)
     assert q.count() == q.select("txn_id", "line_no").distinct().count()
-    loaded = warehouse.load_sales_facts(spark, sf001).select("txn_id", "line_no")
+    loaded = build.load_sales_facts(spark, sf001).select("txn_id", "line_no")
     # Every loaded line is an accepted line in some batch; lines accepted in their
     # latest version and not loaded were skipped for an already loaded key.
     assert loaded.join(q.where("accepted").select("txn_id", "line_no"), ["txn_id", "line_no"], "left_anti").count() \

@@ -1,25 +1,39 @@
-"""Logged runs: a rerun of the same day changes only the logs."""
+"""Stored warehouse tables: a rerun changes only the logs, and the marts follow the checks."""
 
 import datetime as dt
 import os
 import tempfile
 
-from martline.jobs import runs
+import pytest
+from pyspark.sql import functions as F
+
+from martline.jobs import build, runs
+from martline.jobs.common import sales_facts, tables
+from martline.plans import dimensions
 from martline.plans.runs import latest_run_states
+from martline.session import exists
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return os.path.join(data_dir, "sf0.001")
 
 
-def test_daily_run_rerun_changes_only_logs(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+def rows(spark, path):
+    return sorted(map(str, spark.read.parquet(path).collect()))
+
+
+def test_daily_run_rerun_changes_only_logs(spark, folder):
     root = tempfile.mkdtemp(prefix="warehouse-")
-    first = runs.daily_warehouse_run(spark, folder, dt.date(2024, 3, 15), 439, dt.date(2024, 3, 16), root=root).first()
-    facts_after_first = spark.read.parquet(f"{root}/fact_sales").count()
-    daily_first = sorted(spark.read.parquet(f"{root}/agg_daily_sales_summary").collect())
-    second = runs.daily_warehouse_run(spark, folder, dt.date(2024, 3, 15), 439, dt.date(2024, 3, 16), root=root).first()
+    kept = ["fact_sales", "quarantine_sales", "dim_customer", "agg_daily_sales_summary"]
+    day = dt.date(2024, 3, 15), 439, dt.date(2024, 3, 16)
+    first = runs.daily_warehouse_run(spark, folder, *day, root=root).first()
+    before = {name: rows(spark, f"{root}/{name}") for name in kept}
+    second = runs.daily_warehouse_run(spark, folder, *day, root=root).first()
     assert first.status == second.status == "SUCCESS"
-    assert first.records_processed == second.records_processed
+    assert (first.records_processed, first.records_failed) == (second.records_processed, second.records_failed)
     assert first.start_time <= first.end_time
-    assert spark.read.parquet(f"{root}/fact_sales").count() == facts_after_first
-    assert sorted(spark.read.parquet(f"{root}/agg_daily_sales_summary").collect()) == daily_first
+    assert {name: rows(spark, f"{root}/{name}") for name in kept} == before
     log = spark.read.parquet(f"{root}/etl_run_log")
     assert log.count() == 4
     assert {r.status for r in latest_run_states(log).collect()} == {"SUCCESS"}
@@ -27,10 +41,56 @@ def test_daily_run_rerun_changes_only_logs(spark, data_dir):
     assert q.count() == 14 and q.select("quality_check_id").distinct().count() == 14
 
 
-def test_source_to_marts_logs_a_closed_run(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+def test_scheduled_flow_refreshes_marts_only_when_the_checks_pass(spark, folder):
     root = tempfile.mkdtemp(prefix="flow-")
+    marts = ["mv_sales_monthly_summary", "mv_customer_analytics", "agg_daily_sales_summary"]
     row = runs.source_to_marts_run(spark, folder, dt.date(2024, 3, 15), root=root).first()
-    assert row.status in ("SUCCESS", "PARTIAL_SUCCESS")
-    lineage = spark.read.parquet(f"{root}/lineage_log")
-    assert lineage.where(f"run_id = {row.run_id}").count() == 3
+    assert row.status == "SUCCESS" and all(exists(spark, f"{root}/{name}") for name in marts)
+    assert spark.read.parquet(f"{root}/lineage_log").where(f"run_id = {row.run_id}").count() == 3
+
+    spoilt = tempfile.mkdtemp(prefix="flow-")
+    # Made up for the test: a stored fact without a customer, which the checks must find.
+    bad = spark.read.parquet(f"{root}/fact_sales").limit(1).withColumn("customer_id", F.lit(None).cast("string"))
+    bad.write.partitionBy("date_key").parquet(f"{spoilt}/fact_sales")
+    row = runs.source_to_marts_run(spark, folder, dt.date(2024, 3, 15), root=spoilt).first()
+    assert row.status == "PARTIAL_SUCCESS" and not any(exists(spark, f"{spoilt}/{name}") for name in marts)
+
+
+def test_build_writes_the_facts_once_with_keys_of_the_written_dimensions(spark, folder):
+    root = tempfile.mkdtemp(prefix="build-")
+    first = {r.table_name: (r.row_count, r.net_total) for r in build.build_warehouse(spark, folder, root).collect()}
+    assert len(first) == 14
+    assert first["fact_sales"][1] == first["agg_daily_sales_summary"][1] == first["agg_monthly_sales_summary"][1]
+    stored = spark.read.parquet(f"{root}/fact_sales")
+    plain = sales_facts(tables(spark, folder))
+    shown = ["txn_id", "line_no", "batch_id", "date_key", "net_amount"]
+    assert sorted(stored.select(shown).collect()) == sorted(plain.select(shown).collect())
+    customers = spark.read.parquet(f"{root}/dim_customer")
+    assert stored.where("customer_key is not null").join(customers, "customer_key", "left_anti").isEmpty()
+    again = {r.table_name: (r.row_count, r.net_total) for r in build.build_warehouse(spark, folder, root).collect()}
+    assert again == first
+
+
+def test_customer_batches_keep_stored_keys_and_give_the_full_history(spark, folder):
+    feed = tables(spark, folder).customer_feed
+    b = build.middle_batch(feed)
+    ids = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    assert b == ids[(len(ids) + 1) // 2 - 1]
+    found = build.apply_customer_batches(spark, folder, b)
+    stored = {(r.customer_id, r.effective_date): r.customer_key
+              for r in dimensions.customer_history(feed.where(F.col("batch_id") < b)).collect()}
+    got = found.collect()
+    assert len({r.customer_key for r in got}) == len(got)
+    assert all((r.change == "opened") != (stored.get((r.customer_id, r.effective_date)) == r.customer_key) for r in got)
+    shown = [c for c in found.columns if c not in ("customer_key", "change")]
+    full = dimensions.customer_history(feed, keyed=False).select(shown)
+    kept = found.where("change <> 'removed'").select(shown)
+    assert kept.exceptAll(full).isEmpty() and full.exceptAll(kept).isEmpty()
+
+
+def test_reconciliation_counts_every_line_and_fact(spark, folder):
+    total = build.store_month_reconciliation(spark, folder).agg(
+        F.sum("line_count").alias("lines"), F.sum("fact_count").alias("facts"), F.sum("fact_net").alias("net")).first()
+    t = tables(spark, folder)
+    assert total.lines == t.sales_txn.select("txn_id", "line_no").distinct().count()
+    assert (total.facts, total.net) == tuple(sales_facts(t).agg(F.count("*"), F.sum("net_amount")).first())

@@ -44,10 +44,10 @@ def test_csv_with_schema_keeps_quoted_text_and_nulls_bad_fields(spark, scratch):
 def test_landing_rerun_replaces_only_its_day(spark, scratch):
     zone = os.path.join(scratch, "raw")
     rows = spark.createDataFrame([(1, "ORACLE")], "id int, source_system string")
-    zones.land(rows, zone, dt.date(2024, 1, 1))
-    zones.land(rows, zone, dt.date(2024, 1, 2))
-    zones.land(rows.union(rows), zone, dt.date(2024, 1, 1))
-    zones.land(rows, zone, dt.date(2024, 1, 1))
+    zones.land(rows, zone, dt.date(2024, 1, 1), "X")
+    zones.land(rows, zone, dt.date(2024, 1, 2), "X")
+    zones.land(rows.union(rows), zone, dt.date(2024, 1, 1), "X")
+    zones.land(rows, zone, dt.date(2024, 1, 1), "X")
     counts = {r.ingest_date: r["count"] for r in spark.read.parquet(zone).groupBy("ingest_date").count().collect()}
     assert counts == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1}
 
