@@ -16,7 +16,7 @@ from martline.llm.staging import WORD, staged, text_key
 
 BLANK = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 16
-#: Words of a shard; the number of shards follows the size of the corpus.
+#: Words of a shard at most, on average; each source has as many shards as its own size needs.
 SHARD_WORDS = 1 << 20
 #: A source is repeated this many times at most.
 MAX_REPEATS = 3
@@ -87,13 +87,18 @@ def mix(docs: DataFrame, weigh=cyclic_weights, seed: int = 17) -> DataFrame:
     mix, in any order of rows. An empty table gives no rows; a source without words takes none.
     """
     sizes = staged(word_sizes(docs), "document-sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = -(-total // SHARD_WORDS) or 1
-    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(shards))
-    rows = sizes.withColumn("shard", shard)
+    owners = staged(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    total = owners.agg(F.sum("source_size")).first()[0] or 0
+    # Shards of a source by its own size: with those of the corpus, a small source would lie
+    # in cells of a few words, which whole blocks do not fill.
+    shards = owners.select(F.col("source").alias("owner"), F.greatest(
+        F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1)).alias("shards"))
+    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.col("shards"))
+    rows = sizes.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("owner"))).withColumn(
+        "shard", shard).drop("owner", "shards")
     cells = staged(rows.groupBy("source", "shard").agg(F.sum("size").alias("cell_size")), "mixing-cells")
 
-    sources = weigh(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
+    sources = weigh(owners)
     seats = F.lit(total // BLOCK_WORDS)
     most = (F.col("source_size") * MAX_REPEATS / BLOCK_WORDS).cast("long")
     shared = apportion(targets(sources, total).select(
@@ -101,10 +106,12 @@ def mix(docs: DataFrame, weigh=cyclic_weights, seed: int = 17) -> DataFrame:
         ["all"], ["source"]).select("source", "source_size", "target", F.least("blocks", most).alias("seats"))
     of_source = shared.withColumnRenamed("source", "owner")
     quotas = cells.join(of_source, F.col("source").eqNullSafe(F.col("owner"))).drop("owner")
-    most = (F.col("cell_size") * MAX_REPEATS / BLOCK_WORDS).cast("long")
+    # A source at its stop is taken whole, without the rounding to blocks.
+    most = F.col("cell_size") * MAX_REPEATS
+    stopped = F.col("target") >= F.col("source_size") * MAX_REPEATS
     quotas = apportion(quotas.withColumn("votes", F.col("cell_size").cast("double")), ["source"], ["shard"]).select(
         F.col("source").alias("owner"), F.col("shard").alias("part"), "cell_size", "source_size", "target",
-        (F.least("blocks", most) * BLOCK_WORDS).alias("quota"))
+        F.when(stopped, most).otherwise(F.least(F.col("blocks") * BLOCK_WORDS, most)).alias("quota"))
 
     order = Window.partitionBy("source", "shard").orderBy(
         F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key")

@@ -117,6 +117,20 @@ def test_mix_meets_its_targets(spark):
     assert words == found.agg(F.sum("taken")).first()[0]
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 2048)
+    sizes = {"large": [100] * 600, "short": [20] * 12, "tiny": [4] * 15, None: [1] * 9}
+    rows = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate((s, n) for s in sizes for n in sizes[s])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs)
+    sources = {r.source: r for r in found.groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(abs(s.taken - s.target) <= 2 * mixing.BLOCK_WORDS for s in sources.values())
+    assert [sources[s].taken for s in ("short", "tiny", None)] == [720, 180, 27]
+    assert found.where("taken > 3 * size").isEmpty()
+    assert mixing.mixed_documents(docs).select("doc_id").distinct().count() == len(rows)
+
+
 def test_apportionment_is_sainte_lague(spark):
     votes = [53, 24, 23, 1, 0]
     table = spark.createDataFrame([(0, i, float(v), 37) for i, v in enumerate(votes)], "g int, i int, votes double, seats long")
