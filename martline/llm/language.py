@@ -1,11 +1,14 @@
 """Language identification by averaged embeddings of hashed subwords.
 
 A text is the average of the embeddings of all its runs of ``SIZES`` bytes (A-Z in lower
-case, white space as blanks, so word starts and ends count); a linear softmax over the
-average gives the languages. Both are trained by stochastic gradient descent in numpy on a
-bounded sample. A temperature fitted on texts kept aside calibrates the probabilities; a
-text is rejected if it has no letter, or if its probability is lower than that of all but
-``REJECTED`` of the texts kept aside.
+case, white space and digits as blanks, so word starts and ends count); a linear softmax over
+the average gives the languages. Both are trained by stochastic gradient descent in numpy on a
+bounded sample. A temperature fitted on texts kept aside calibrates the probabilities.
+
+The probabilities only compare the learned languages, so a text in another one can have a
+high one, too. Its subwords are rare in every learned language, though: a text is rejected if it
+has no letter, or if its subwords are on average less usual in its language than the limit
+that the texts kept aside set.
 """
 
 from __future__ import annotations
@@ -25,13 +28,18 @@ DIMENSIONS = 16
 #: Texts the model learns from and is calibrated on, per language at most.
 SAMPLE = 500
 EPOCHS = 12
-REJECTED = 0.001
+#: Share of the texts kept aside that may be rejected, and how usual a text must be against their median.
+REJECTED, USUAL = 0.001, 1 / 3
+#: Short texts vary more: over the root of its bytes, this is added to how usual a text is.
+SPREAD = 8.0
+#: Added to a subword's frequency, in units of the mean over all buckets.
+RARE = 0.05
 UNKNOWN = "und"
 BYTES_AT_ONCE = 1 << 20
 LETTER = regex.compile(r"\p{L}")
-#: Bytes with white space as blanks and A-Z in lower case.
-FOLDED = np.frombuffer(bytes(range(9)) + b" " * 5 + bytes(range(14, 65)) + bytes(range(97, 123))
-                       + bytes(range(91, 256)), np.uint8)
+#: Bytes with white space and digits as blanks and A-Z in lower case.
+FOLDED = np.frombuffer(bytes(range(9)) + b" " * 5 + bytes(range(14, 48)) + b" " * 10 + bytes(range(58, 65))
+                       + bytes(range(97, 123)) + bytes(range(91, 256)), np.uint8)
 
 
 def subwords(data: np.ndarray) -> list[np.ndarray]:
@@ -62,37 +70,61 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    #: Score of each bucket for each language: its embedding times the linear layer.
+    #: Score of each bucket for each language (its embedding times the linear layer), then
+    #: how usual the bucket is in each language (logarithm; 0: as frequent as the mean bucket).
     table: np.ndarray
     bias: np.ndarray
     temperature: float
-    cutoff: float
+    #: How usual a text of each language must be on average.
+    limits: np.ndarray
 
-    def scores(self, text: str) -> np.ndarray:
-        """Unscaled scores of a whole text, read in stretches that overlap by a subword."""
+    def scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Unscaled scores of a whole text and how usual it is, for each language.
+
+        The text is read in stretches that overlap by a subword.
+        """
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-        total, count = np.zeros(len(self.languages)), 0
+        total, count = np.zeros(self.table.shape[1]), 0
         for at in range(0, len(data), BYTES_AT_ONCE):
             for part in subwords(data[at: at + BYTES_AT_ONCE + max(SIZES) - 1]):
                 part = part[:BYTES_AT_ONCE]
                 total += self.table[part].sum(axis=0)
                 count += len(part)
-        return total / max(count, 1) + self.bias
+        scores, usual = np.split(total / max(count, 1), 2)
+        return scores + self.bias, usual + SPREAD / max(len(data), 1) ** 0.5
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether the text is accepted."""
         if not text or not self.languages or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        chances = softmax(self.scores(text) / self.temperature)
+        scores, usual = self.scores(text)
+        chances = softmax(scores / self.temperature)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.cutoff)
+        return self.languages[best], float(chances[best]), bool(usual[best] >= self.limits[best])
+
+
+def usual_subwords(inputs: list[tuple[np.ndarray, np.ndarray]], answers: np.ndarray, count: int) -> np.ndarray:
+    """Logarithm of each bucket's frequency in each of ``count`` languages, against the mean bucket."""
+    found = np.zeros((BUCKETS, count))
+    for (used, shares), answer in zip(inputs, answers):
+        found[used, answer] += shares
+    return np.log((found / np.maximum(found.mean(axis=0), 1e-12) + RARE) / (1 + RARE))
+
+
+def usual_limits(usual: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """Limit of each language, from how usual texts are in each; a language without texts has none."""
+    limits = np.full(usual.shape[1], -np.inf)
+    for answer in np.unique(answers):
+        own = usual[answers == answer, answer]
+        limits[answer] = min(np.quantile(own, REJECTED), np.median(own) * USUAL)
+    return limits
 
 
 def train(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     """Fit embeddings and linear layer; every fifth text is kept aside to calibrate."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros(0))
     random = np.random.default_rng(seed)
     order = random.permutation(len(texts))
     inputs = [frequencies(texts[i]) for i in order]
@@ -119,10 +151,9 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     temperatures = np.geomspace(0.05, 20, 60)
     losses = [-np.log(softmax(scores / t)[np.arange(len(own)), own] + 1e-12).mean() for t in temperatures]
     temperature = float(temperatures[int(np.argmin(losses))])
-    chances = softmax(scores / temperature).max(axis=1)
-    # Half the lowest accepted probability: a margin, as few texts are kept aside.
-    cutoff = float(np.quantile(chances, REJECTED)) / 2
-    return LanguageModel(languages, table, bias, temperature, cutoff)
+    usual = usual_subwords([inputs[i] for i in learned], answers[learned], len(languages))
+    limits = usual_limits(np.array([inputs[i][1] @ usual[inputs[i][0]] for i in checked]), own)
+    return LanguageModel(languages, np.hstack([table, usual]), bias, temperature, limits)
 
 
 def labelled_sample(docs: DataFrame, label: str, usable: Column | str, each: int) -> DataFrame:

@@ -40,6 +40,18 @@ def test_rejected_languages_go(docs):
     assert not ids & {900, 901, 902} and len(ids) >= 235
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"], ["bb", "cc"]])
+def test_languages_left_out_of_training_are_rejected(learned):
+    random = np.random.default_rng(6)
+    labels = learned * 80
+    model = language.train([sentence(random, lang) for lang in labels], labels)
+    for lang in SYLLABLES:
+        for words in (4, 30):
+            accepted = [model.predict(sentence(random, lang, words))[2] for _ in range(50)]
+            assert all(accepted) if lang in learned else not any(accepted)
+    assert model.predict(f"{sentence(random, learned[0], 4)} 4045 6507 5468 1188")[2]
+
+
 def test_language_without_rows(docs):
     none = docs.where("false")
     assert language.keep_identified(none).isEmpty()
