@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import bpe, chat, language, line_runs, mixing, quality, simhash, token_files, topk
+from martline.llm import (bpe, chat, importance, language, line_runs, mixing, quality, repeats, simhash, token_files,
+                          topk, warc)
 from martline.llm.staging import staged
 
 #: Probability from which a text counts as good.
@@ -103,3 +104,30 @@ def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.read_documents(files).select(
         "doc_id", "start", F.expr("cast(octet_length(tokens) div 4 as long)").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"))
+
+
+def resample_towards_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words resemble those of the benchmark texts most."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    gains = importance.learn_gains(docs, table(spark, sf_dir, "benchmark"))
+    return importance.draw(importance.score(docs, gains)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most repetitions, and digests."""
+    found = repeats.collapse_repeats(docs.select("doc_id", "text")).drop("text")
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("a"), (-r["period"]).alias("b"), r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("best", F.array_max(ranked)["run"])
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archive_and_read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives and list the records that these hold."""
+    files = staged(warc.archive_pages(table(spark, sf_dir, "pages")), "archives")
+    return warc.read_archives(files, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martline.session import fresh_path
 
@@ -23,6 +27,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often, and inside whatever loop, it is used."""
+    return F.transform(F.array(value), use).getItem(0)
+
+
 def text_key(text) -> F.Column:
     """Tells apart rows that share an id but not their text; NULL counts as empty."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def extended(df: DataFrame, new: dict[str, T.DataType]) -> tuple[list[int], T.StructType]:
+    """Places of the columns of ``df`` that stay beside the ``new`` ones, and the schema of both.
+
+    Columns called like a new one, in upper or lower case, give way to it.
+    """
+    taken = {name.lower() for name in new}
+    kept = [i for i, name in enumerate(df.columns) if name.lower() not in taken]
+    return kept, T.StructType([df.schema[i] for i in kept] + [T.StructField(n, t) for n, t in new.items()])
+
+
+def with_arrays(batch: pa.RecordBatch, kept: list[int], new: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The ``kept`` columns of a batch, followed by the ``new`` ones."""
+    return pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new.values()],
+                                      [*(batch.schema.names[i] for i in kept), *new])
