@@ -19,8 +19,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Words remembered per Python worker; the table starts anew when it is full.
-REMEMBERED_WORDS = 1 << 20
+from martline.llm.staging import extended, with_arrays
+
+#: Bytes of remembered words, and characters of the longest of them.
+REMEMBERED_BYTES, REMEMBERED_CHARS = 1 << 26, 64
 #: Python's str.split treats these as white space, the vocabularies' patterns do not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -33,6 +35,22 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+class WordTable(dict):
+    """Ids of short words as packed integers; it starts anew when it holds ``REMEMBERED_BYTES``."""
+
+    held = 0
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= REMEMBERED_CHARS:
+            # A dictionary's entry, a string and a bytes object, besides what they hold.
+            self.held += 200 + 2 * len(word) + len(ids)
+            if self.held > REMEMBERED_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes and decodes with a lower-casing, word-wise BPE vocabulary file.
 
@@ -57,7 +75,7 @@ class WordTokenizer:
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.strings = {i: s for s, i in vocab.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        self.known: dict[str, bytes] = {}
+        self.known = WordTable()
 
     def merge(self, word: str) -> bytes:
         """Ids of one word that the pattern has cut out, as packed 32-bit integers."""
@@ -86,14 +104,9 @@ class WordTokenizer:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a stretch without white space, as packed 32-bit integers."""
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
         known = self.known
-        for word in (words := self.pattern.findall(chunk)):
-            if word not in known:
-                known[word] = self.merge(word)
-        packed = known[chunk] = b"".join([known[word] for word in words])
-        return packed
+        packed = [known.get(word) or known.keep(word, self.merge(word)) for word in self.pattern.findall(chunk)]
+        return known.keep(chunk, b"".join(packed))
 
     def _plain(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -131,47 +144,44 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [i for i, n in enumerate(batch.schema.names) if n != name]
-    return pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), values],
-                                      [*(batch.schema.names[i] for i in kept), name])
-
-
-def _schema(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
-
-
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text as an array of integers.
 
     ``tokenizer`` is the path of the vocabulary file on the driver. A NULL or empty text
-    has no ids. A column that is already called ``ids`` is replaced; all others stay.
+    has no ids. With ``decoded``, that column holds the text that the ids stand for, made in
+    the same step. Columns that are already called like the new ones are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    new = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
+    kept, schema = extended(docs, new)
+    at = docs.columns.index(text)
 
     def run(batches):
         encoder = _tokenizer(shared.value)
         for batch in batches:
-            packed = [encoder.encode(t.as_py()) for t in batch.column(text)]
+            packed = [encoder.encode(t.as_py()) for t in batch.column(at)]
             starts = np.zeros(len(packed) + 1, np.int32)
             np.cumsum([len(p) // 4 for p in packed], out=starts[1:])
             values = pa.Array.from_buffers(pa.int32(), int(starts[-1]), [None, pa.py_buffer(b"".join(packed))])
-            yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(starts), values))
+            found = {ids: pa.ListArray.from_arrays(pa.array(starts), values)}
+            if decoded:
+                found[decoded] = pa.array((encoder.decode(np.frombuffer(p, np.int32).tolist()) for p in packed), pa.string())
+            yield with_arrays(batch, kept, found)
 
-    return docs.mapInArrow(run, _schema(docs, ids, T.ArrayType(T.IntegerType())))
+    return docs.mapInArrow(run, schema)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``df`` with the text that each row's ids stand for; no ids or NULL give an empty text."""
     shared = df.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    kept, schema = extended(df, {text: T.StringType()})
+    at = df.columns.index(ids)
 
     def run(batches):
         decoder = _tokenizer(shared.value)
         for batch in batches:
-            column = batch.column(ids)
-            flat, starts = column.flatten().to_numpy(), np.zeros(len(column) + 1, np.int64)
-            np.cumsum(column.value_lengths().fill_null(0).to_numpy(), out=starts[1:])
-            decoded = [decoder.decode(flat[a:b].tolist()) for a, b in zip(starts, starts[1:])]
-            yield _with_column(batch, text, pa.array(decoded, pa.string()))
+            decoded = [decoder.decode(found.as_py() or []) for found in batch.column(at)]
+            yield with_arrays(batch, kept, {text: pa.array(decoded, pa.string())})
 
-    return df.mapInArrow(run, _schema(df, text, T.StringType()))
+    return df.mapInArrow(run, schema)

@@ -63,9 +63,8 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document by word-wise BPE, decode the ids again, and report digests of both."""
-    path = vocabulary("word_bpe_49k.json")
-    found = bpe.decode(bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), path).drop("text"), path)
-    return found.select(
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary("word_bpe_49k.json"), decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martline.llm.staging import carrying
+
 SIZES = (2, 4)
 BUCKETS = 1 << 14
 DIMENSIONS = 16
@@ -194,4 +196,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language is rejected, learned from their own labels."""
-    return identify(docs, learn_languages(docs)).where("lang_accepted").select(docs.columns)
+    model = learn_languages(docs)
+    return carrying(docs, ["text"], lambda rows: identify(rows, model).where("lang_accepted"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm.staging import BLANKS, staged, text_key
+from martline.llm.staging import BLANKS, carrying, staged, text_key
 
 FAN_OUT = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -93,16 +93,19 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     """
     found = repeated_lines(docs, min_chars, min_docs, batches).select(
         F.col("doc").alias("row_doc"), F.col("text_key").alias("row_text"), F.col("dropped").alias("row_dropped"))
-    own = docs.withColumns({"row_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-                            "row_text": text_key(F.col("text")), "text": F.coalesce("text", F.lit(""))})
-    joined = own.join(found, ["row_doc", "row_text"], "left").withColumn("row_lines", F.split("text", "\n", -1))
     # Slices between the dropped places: time in proportion to the lines, however many go.
     between = F.expr("""flatten(zip_with(
         concat(array(0), transform(row_dropped, p -> p + 1)), concat(row_dropped, array(size(row_lines))),
         (a, b) -> slice(row_lines, a + 1, b - a)))""")
     text = F.when(F.col("row_dropped").isNull(), F.col("text")).otherwise(F.array_join(between, "\n"))
     n_dropped = F.coalesce(F.size("row_dropped"), F.lit(0))
-    return joined.withColumns({
-        "n_lines": F.size("row_lines").cast("long"),
-        "n_dropped": F.when(F.col("row_dropped").isNull(), 0).otherwise(n_dropped).cast("long"),
-        "text": text}).select(*dict.fromkeys([*docs.columns, "n_lines", "n_dropped"]))
+
+    def without(rows):
+        own = rows.withColumns({"row_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+                                "row_text": text_key(F.col("text")), "text": F.coalesce("text", F.lit(""))})
+        joined = own.join(found, ["row_doc", "row_text"], "left").withColumn("row_lines", F.split("text", "\n", -1))
+        return joined.withColumns({
+            "n_lines": F.size("row_lines").cast("long"),
+            "n_dropped": F.when(F.col("row_dropped").isNull(), 0).otherwise(n_dropped).cast("long"), "text": text})
+
+    return carrying(docs, ["doc_id", "text"], without, ["n_lines", "n_dropped"])

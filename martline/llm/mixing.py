@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.llm.staging import WORD, staged, text_key
+from martline.llm.staging import WORD, carrying, staged, text_key
 
 BLANK = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 16
@@ -148,10 +148,14 @@ def mixed_documents(docs: DataFrame, weigh=cyclic_weights, seed: int = 17) -> Da
     plan = keyed(mix(docs, weigh, seed), F.col("text_key")).withColumn("copies", copies)
     plan = plan.groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("taken", "size", "copies"))).alias("row_plans"))
     nth = F.row_number().over(Window.partitionBy(*row).orderBy(F.lit(0)))
-    own = keyed(docs, text_key(F.col("text"))).withColumn("row_nth", nth)
-    taken = own.join(plan, row).withColumn("row_plan", F.get("row_plans", F.col("row_nth") - 1)).drop("row_plans")
-    taken = taken.withColumn("row_copy", F.explode("row_plan.copies"))
     words = F.expr(f"""array_join(slice(regexp_extract_all(text, r'{BLANK}*{WORD}', 0),
         cast(row_copy.first + 1 as int), cast(row_copy.behind - row_copy.first as int)), '')""")
     whole = (F.col("row_copy.behind") - F.col("row_copy.first")) == F.col("row_plan.size")
-    return taken.withColumn("text", F.when(whole, F.col("text")).otherwise(words)).select(docs.columns)
+
+    def taken(rows):
+        rows = keyed(rows, text_key(F.col("text"))).withColumn("row_nth", nth).join(plan, row)
+        rows = rows.withColumn("row_plan", F.get("row_plans", F.col("row_nth") - 1)).drop("row_plans")
+        rows = rows.withColumn("row_copy", F.explode("row_plan.copies"))
+        return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(words))
+
+    return carrying(docs, ["doc_id", "text"], taken)

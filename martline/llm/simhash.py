@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martline.llm.staging import staged, text_key
+from martline.llm.staging import carrying, staged, text_key
 
 UPPER_TO_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Fingerprints of a cell that are compared in one task; larger cells are dealt out over several.
@@ -229,5 +229,5 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     row = ["row_id", "row_unnamed", "row_text"]
     kept = keyed(near_groups(docs, shingle_words, radius).where("stays"), F.col("text_key")).select(row)
     # Both steps deal rows out by the same columns, so the texts are shuffled once.
-    one_each = keyed(docs, text_key(F.col("text"))).join(kept, row, "left_semi").dropDuplicates(row)
-    return one_each.select(docs.columns)
+    return carrying(docs, ["doc_id", "text"], lambda rows: keyed(rows, text_key(F.col("text"))).join(
+        kept, row, "left_semi").dropDuplicates(row))

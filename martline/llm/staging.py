@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,3 +51,16 @@ def with_arrays(batch: pa.RecordBatch, kept: list[int], new: dict[str, pa.Array]
     """The ``kept`` columns of a batch, followed by the ``new`` ones."""
     return pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new.values()],
                                       [*(batch.schema.names[i] for i in kept), *new])
+
+
+def carrying(docs: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame],
+             new: Sequence[str] = ()) -> DataFrame:
+    """``step`` applied to the ``used`` columns, all others coming along as they are.
+
+    Whatever names ``step`` gives to columns of its own, none of ``docs`` is lost or changed by
+    them. Of these only the ``new`` ones are returned, in place of columns of the same name.
+    """
+    others = [c for c in docs.columns if c not in used]
+    found = step(docs.select(*(c for c in docs.columns if c in used), *([F.struct(*others).alias("carried")] if others else [])))
+    return found.select(*(F.col("carried").getField(c).alias(c) if c in others and c not in new else F.col(c)
+                          for c in dict.fromkeys([*docs.columns, *new])))

@@ -13,24 +13,23 @@ A table of segments holds the files: one row per segment of whole documents in i
 from __future__ import annotations
 
 import json
+import re
 import struct
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from martline.llm.bpe import byte_symbols, read_definition
+from martline.llm.bpe import WordTable, read_definition
 from martline.llm.staging import text_key
 
 MAGIC = b"DACS"
 BLOCK = 512
 #: Tokens after which a segment is closed; a longer document makes a longer segment.
 SEGMENT_TOKENS = 1 << 20
-#: Byte-level vocabularies of this family cut texts by this pattern.
-BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def _padded(data: bytes) -> bytes:
@@ -101,21 +100,66 @@ class TokenSegment:
         return int(self.read(at, at + 1)[0])
 
 
-_ENCODINGS: dict[int, tiktoken.Encoding] = {}
+class ByteLevelEncoder:
+    """Encodes with the tokenizers library, which sees every distinct short word once.
 
+    ``definition`` is the text of a byte-level tokenizer file. Its pattern never joins a blank
+    to the word before it, so texts can be cut there without changing an id.
+    """
 
-def byte_level_encoding(definition: str) -> tiktoken.Encoding:
-    """Encoder of a byte-level tokenizer file whose ids follow its merges."""
-    key = hash(definition)
-    if key not in _ENCODINGS:
+    CUT, SPACE = re.compile(r"(?<=\S) "), re.compile(r"\s")
+
+    def __init__(self, definition: str):
         spec = json.loads(definition)
-        byte_of = {s: b for b, s in enumerate(byte_symbols())}
-        ranks = {bytes(map(byte_of.__getitem__, s)): i for s, i in spec["model"]["vocab"].items()
-                 if all(c in byte_of for c in s)}
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        _ENCODINGS[key] = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
-                                            special_tokens=special)
-    return _ENCODINGS[key]
+        level = spec["pre_tokenizer"]
+        if (level["type"], level["add_prefix_space"], level["use_regex"]) != ("ByteLevel", False, True):
+            raise ValueError("this tokenizer file cuts texts in another way")
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.known = WordTable()
+        self.line_feed, = self._ids("\n")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that follow a blank; those without white space in one call, a line each."""
+        plain = [w for w in words if w and not self.SPACE.search(w)]
+        lines = "\n ".join(plain)
+        if any(s in lines for s in self.special):
+            plain = []
+        found = {w: self._ids(" " + w).tobytes() for w in words.difference(plain)}
+        if plain:
+            ids = self._ids(" " + lines)
+            ends = [*np.flatnonzero(ids == self.line_feed).tolist(), len(ids)]
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends, strict=True):
+                found[word] = packed[4 * start: 4 * end]
+                start = end + 1
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text."""
+        first, *words = self.CUT.split(text)
+        known = self.known
+        new = self._encode_words({word for word in words if word not in known})
+        ids = np.frombuffer(b"".join([known.get(word) or new[word] for word in words]), "<u4")
+        for word, found in new.items():
+            known.keep(word, found)
+        return np.concatenate([self._ids(first), ids])
+
+
+_ENCODERS: dict[int, ByteLevelEncoder] = {}
+
+
+def _encoder(definition: str) -> ByteLevelEncoder:
+    """One encoder, with the words it remembers, per Python worker."""
+    key = hash(definition)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = ByteLevelEncoder(definition)
+    return _ENCODERS[key]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
@@ -129,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def run(batches):
-        encoding, part = byte_level_encoding(shared.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
         ids, tokens, held, done = [], [], 0, 0
         end = np.array([end_id], np.uint32)
 
@@ -141,9 +185,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFram
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                found = encoder.encode(text.as_py() or "")
                 ids.append(doc_id)
-                tokens.append(np.concatenate([found.astype(np.uint32), end]))
+                tokens.append(np.concatenate([found, end]))
                 held += len(found) + 1
                 if held >= SEGMENT_TOKENS:
                     yield segment()

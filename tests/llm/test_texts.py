@@ -8,8 +8,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from martline.llm import bpe, chat, line_runs, mixing, simhash, token_files, weighted_sampling
-from martline.llm.staging import staged
+from martline.llm import bpe, chat, language, line_runs, mixing, simhash, token_files, weighted_sampling
+from martline.llm.staging import carrying, staged
 
 DOCS = "doc_id long, text string, lang string, source string, stays string, taken string"
 LONG_LINE = "A line of over forty characters that many documents share"
@@ -202,3 +202,30 @@ def test_empty_tables(empty, vocabularies):
                   token_files.read_documents(token_files.pack_documents(empty, path)),
                   bpe.encode(empty, os.path.join(vocabularies, "word_bpe_49k.json"))):
         assert found.isEmpty()
+
+
+def test_own_columns_of_a_table_come_back_unchanged(docs):
+    names = ["row_id", "row_text", "row_lines", "n_lines", "lang_pred", "lang_accepted", "carried", "text_key"]
+    own = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumns(
+        {name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for stage in (language.keep_identified, simhash.drop_near_copies, mixing.mixed_documents,
+                  lambda rows: carrying(rows, ["doc_id", "text"], line_runs.drop_repeated_lines)):
+        found = stage(own)
+        assert found.columns == own.columns
+        rows = found.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
+def test_byte_level_ids_equal_the_tokenizers_library(vocabularies):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    encoder = token_files.ByteLevelEncoder(bpe.read_definition(path))
+    parts = [" ", "  ", "\n", " \n", "\t", "\x1c", "a", "b'll", "'s", "é", "漢", "1", "<|endoftext|>", "!", " x", "\x85", "\r"]
+    chosen = np.random.default_rng(4).integers(0, len(parts), (3000, 9))
+    texts = [" " * 1_200_000, "x" * 100_000, *("".join(parts[i] for i in row) for row in chosen)]
+    assert [encoder.encode(t).tolist() for t in texts] == reference_ids(path, texts)[0]
+
+
+def test_long_words_are_not_remembered(vocabularies):
+    words = bpe.WordTokenizer(bpe.read_definition(os.path.join(vocabularies, "word_bpe_49k.json")))
+    words.encode("ab " + "cd" * 50_000)
+    assert set(words.known) == {"ab"} and words.known.held < 1000
