@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martline.llm import bpe, language, line_runs, mixing, simhash
 from martline.llm.jobs import table, vocabulary
-from martline.llm.staging import staged
+from martline.llm.staging import carrying, staged
 
 
 def _counted(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long lines that five or more of them share."""
-    return _counted(line_runs.drop_repeated_lines(docs), docs.columns)
+    return _counted(carrying(docs, ["doc_id", "text"], line_runs.drop_repeated_lines), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in place of its text, and the text they decode to."""
-    path = vocabulary("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, path).drop("text"), path)
+    return bpe.encode(docs, vocabulary("word_bpe_49k.json"), decoded="decoded").drop("text")
 
 
 STAGES = [
