@@ -33,7 +33,6 @@ LOAD_RULES = [
     "price_not_positive",
     "cost_missing",
     "net_not_positive",
-    "amount_too_large",
 ]
 
 FACT_COLUMNS = [
@@ -56,9 +55,6 @@ def line_rule_conditions(customer_known: Column | None = None, product_known: Co
                          store_known: Column | None = None) -> list[tuple[str, Column]]:
     """Broken-rule conditions of a sales line; lookups are optional flags."""
     net = F.col("net_amount")
-    # Amounts that don't fit their type are NULL although their factors are not.
-    too_large = F.col("quantity").isNotNull() & (
-        (F.col("unit_price").isNotNull() & net.isNull()) | (F.col("cost_price").isNotNull() & F.col("cost_amount").isNull()))
     rules = []
     if customer_known is not None:
         rules.append(("customer_missing", F.col("customer_id").isNull() | customer_known.isNull()))
@@ -71,8 +67,8 @@ def line_rule_conditions(customer_known: Column | None = None, product_known: Co
         ("quantity_not_positive", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
         ("price_not_positive", F.coalesce(F.col("unit_price") <= 0, F.lit(True))),
         ("cost_missing", F.col("cost_price").isNull()),
-        ("net_not_positive", F.coalesce(net <= 0, ~too_large)),
-        ("amount_too_large", too_large),
+        # A net amount that doesn't fit its type is NULL.
+        ("net_not_positive", F.coalesce(net <= 0, F.lit(True))),
     ]
     return rules
 

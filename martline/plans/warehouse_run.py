@@ -9,10 +9,12 @@ stored are skipped, summaries and marts replace their day, month or whole table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.dates import utc_now
@@ -96,16 +98,34 @@ def load_all_sales(spark: SparkSession, t: Tables, layout: Layout) -> dict:
     return logged(spark, layout, "load_sales_facts", utc_now().date(), steps)
 
 
-def replace_summaries(spark: SparkSession, layout: Layout, day_key: int) -> None:
-    """Recompute that day's daily row and that month's monthly row; other rows stay."""
-    f = spark.read.parquet(layout.fact_sales)
-    month_lo, month_hi = (day_key // 100) * 100 + 1, (day_key // 100) * 100 + 31
-    daily = marts.daily_sales_summary(f.where(F.col("date_key") == day_key))
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(
-        layout.agg_daily_sales_summary)
-    monthly = marts.monthly_sales_summary(f.where(F.col("date_key").between(month_lo, month_hi)))
-    (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month_number")
-     .parquet(layout.agg_monthly_sales_summary))
+def replace_rows(path: str, new: DataFrame, replaced: Column) -> None:
+    """Put ``new`` in place of the ``replaced`` rows of the small table at ``path``."""
+    kept = new.sparkSession.read.parquet(path).where(~replaced)
+    # Written elsewhere first: the table can't be replaced while it is read.
+    write_table(staged(kept.unionByName(new), "summary"), path)
+
+
+def replace_summaries(spark: SparkSession, layout: Layout, day_keys: Collection[int]) -> None:
+    """Recompute the daily rows of some days and the monthly rows of their months; other rows stay.
+
+    A summary that isn't stored yet is computed in full. Summaries have one row a day or month
+    and are always stored whole, as plain files.
+    """
+    f, days = spark.read.parquet(layout.fact_sales), sorted(set(day_keys))
+    months = sorted({day // 100 for day in days})
+    if exists(spark, layout.agg_daily_sales_summary):
+        replace_rows(layout.agg_daily_sales_summary, marts.daily_sales_summary(f.where(F.col("date_key").isin(days))),
+                     F.col("date_key").isin(days))
+    else:
+        write_table(marts.daily_sales_summary(f), layout.agg_daily_sales_summary)
+    if exists(spark, layout.agg_monthly_sales_summary):
+        # Whole months as ranges of day keys, which prune the folders to read.
+        of_months = [F.col("date_key").between(m * 100, m * 100 + 99) for m in months]
+        replace_rows(layout.agg_monthly_sales_summary,
+                     marts.monthly_sales_summary(f.where(reduce(or_, of_months, F.lit(False)))),
+                     (F.col("year") * 100 + F.col("month_number")).isin(months))
+    else:
+        write_table(marts.monthly_sales_summary(f), layout.agg_monthly_sales_summary)
 
 
 def refresh_marts(facts_df: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
@@ -114,15 +134,10 @@ def refresh_marts(facts_df: DataFrame, dim_customer: DataFrame, dim_product: Dat
     monthly = marts.monthly_category_region_mart(facts_df, dim_product, dim_store, t.category_tree, t.geo_region,
                                                  min_year)
     customers = marts.customer_analytics_mart(facts_df, dim_customer, t.geo_region)
-    daily = marts.daily_sales_summary(facts_df)
-    # One row a day, in the folders that a daily run replaces one by one.
-    daily.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "date_key").parquet(layout.agg_daily_sales_summary)
     return {
         "mv_sales_monthly_summary": write_table(monthly, layout.mv_sales_monthly_summary),
         "mv_customer_analytics": write_table(customers, layout.mv_customer_analytics),
-        "agg_daily_sales_summary": facts_df.sparkSession.read.schema(daily.schema).parquet(
-            layout.agg_daily_sales_summary),
+        "agg_daily_sales_summary": write_table(marts.daily_sales_summary(facts_df), layout.agg_daily_sales_summary),
     }
 
 
@@ -145,14 +160,11 @@ def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tu
         rejected = load_sales(t, layout, t.sales_txn, dims)
         loaded = spark.read.parquet(layout.fact_sales)
         revenue = facts.revenue_facts(loaded, t.sales_channel, t.data_source)
-        monthly = marts.monthly_sales_summary(loaded)
-        monthly.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "year", "month_number").parquet(layout.agg_monthly_sales_summary)
         refreshed = refresh_marts(loaded, customers, products, stores, t, layout)
         written.update(
             fact_sales=(loaded, "net_amount"),
             fact_revenue=(write_table(revenue, layout.fact_revenue), "revenue_amount"),
-            agg_monthly_sales_summary=(spark.read.schema(monthly.schema).parquet(layout.agg_monthly_sales_summary),
+            agg_monthly_sales_summary=(write_table(marts.monthly_sales_summary(loaded), layout.agg_monthly_sales_summary),
                                        "total_net_amount"))
         for name, df in refreshed.items():
             total = next(c for c in ("total_net_amount", "total_revenue") if c in df.columns)
@@ -192,7 +204,7 @@ def daily_run(spark: SparkSession, t: Tables, layout: Layout, run_date: dt.date,
                                 t.customer_feed.where(batch == batch_id))
         lines = t.sales_txn.where((batch == batch_id) & (F.col("date_key") == day_key))
         rejected = load_sales(t, layout, lines, dims)
-        replace_summaries(spark, layout, day_key)
+        replace_summaries(spark, layout, [day_key])
         check_facts(spark, t, layout, as_of, run_id)
         fact_table = spark.read.parquet(layout.fact_sales)
         refresh_marts(fact_table, *dims, t, layout)
