@@ -67,16 +67,17 @@ COMPACT_COLUMNS = ["txn_id", "line_no", "date_key", "store_id", "customer_id", "
                    "unit_price", "updated_at"]
 
 
-def compact_sales(spark: SparkSession, folder: str, max_records_per_file: int | None = None) -> DataFrame:
-    """Rewrite sales_txn sorted on (store_id, date_key) into no more files than it has now."""
-    t = tables(spark, folder)
-    s = t.sales_txn
+def compact_sales(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
+    """Rewrite sales_txn, sorted on (store_id, date_key), into as few files as ``max_rows`` a file allow.
+
+    Without a limit, half as many files as before are written, if these were more than two.
+    """
+    s = tables(spark, folder).sales_txn
     files = len(s.inputFiles())
-    if max_records_per_file:
-        files = min(files, max(1, math.ceil(s.count() / max_records_per_file)))
-    path = maintenance.compact(s, fresh_path(spark, "sales_txn_compacted"), ["store_id", "date_key"], files,
-                               max_records_per_file)
-    return spark.read.parquet(path).select(*COMPACT_COLUMNS)
+    files = math.ceil(s.count() / max_rows) if max_rows else files if files <= 2 else math.ceil(files / 2)
+    path = maintenance.compact(s, fresh_path(spark, "sales_txn_compacted"), fresh_path(spark, "sales_txn_ordered"),
+                               ["store_id", "date_key"], files)
+    return spark.read.schema(s.schema).parquet(path).select(*COMPACT_COLUMNS)
 
 
 def _latest_lines(t, columns):

@@ -13,7 +13,9 @@ from martline.jobs.common import sales_facts, tables
 from martline.operators import quality as q
 from martline.operators.dedupe import latest_per_key
 from martline.plans import dimensions, facts
+from martline.plans.fact_table import staged
 from martline.plans.runs import append_quality_log
+from martline.plans.warehouse_run import Layout, logged, write_table
 from martline.session import fresh_path
 from martline.sources.tables import Tables
 
@@ -239,12 +241,24 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
-def quarantine_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every latest sales line, accepted or with the ordered list of load rules it breaks."""
+def quarantine_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every latest sales line, accepted or with the ordered list of load rules it breaks.
+
+    Accepted lines are written to ``accepted_sales`` and the others to ``rejected_sales``; the run
+    log holds the number of both.
+    """
     t = tables(spark, folder)
     lines = _latest_lines(t, ["txn_id", "line_no", "batch_id", "date_key", "store_id", "customer_id", "product_id",
                               "quantity", "unit_price", "cost_price", "discount_rate", "updated_at"])
     judged = facts.quarantine(lines, t.customer_feed, t.product_feed, t.store_master)
+    layout, judged = Layout(root or fresh_path(spark, "warehouse")), staged(judged, "judged-lines")
+
+    def steps(run_id: int) -> tuple[str, int, int]:
+        good = write_table(judged.where("accepted").drop("accepted", "reasons"), layout.accepted_sales)
+        bad = write_table(judged.where("not accepted").drop("accepted"), layout.rejected_sales)
+        return "SUCCESS", good.count(), bad.count()
+
+    logged(spark, layout, "quarantine_sales", dates.utc_now().date(), steps)
     return judged.select("txn_id", "line_no", "batch_id", "accepted", "reasons")
 
 

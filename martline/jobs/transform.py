@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.jobs.common import tables
+from martline.jobs.common import tables, written
 from martline.operators import clean, derive
 from martline.operators.dedupe import drop_exact_duplicates, latest_per_key
 from martline.operators.conform import CUSTOMER_DIMENSION, conform
@@ -82,8 +82,10 @@ def sales_calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, folder: str, start_date: dt.date = dt.date(2023, 1, 1),
-                   end_date: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
-    return dimensions.date_dimension(spark, start_date, end_date, tables(spark, folder).holiday_date)
+                   end_date: dt.date = dt.date(2025, 12, 31), root: str | None = None) -> DataFrame:
+    """Write the date dimension and return it as written."""
+    return written(dimensions.date_dimension(spark, start_date, end_date, tables(spark, folder).holiday_date), "dim_date",
+                   root)
 
 
 def conform_customer_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from martline.operators.scd import current_versions, version_on
 from martline.operators.upsert import merge_by_key
 from martline.plans import dimensions, facts
 from martline.plans.dimensions import CUSTOMER_TRACKED
+from martline.plans.warehouse_run import Layout, logged, renew_categories, write_revenue, write_table
+from martline.session import fresh_path
 
 
 def product_sales_range(spark: SparkSession, folder: str, product_id: str = "P00000000",
@@ -35,8 +37,10 @@ def month_sales_of_date(spark: SparkSession, folder: str, d: int = 20240215) ->
         "txn_id", "line_no", "date_key", "customer_id", "net_amount")
 
 
-def build_revenue_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_facts(tables(spark, folder)).select(
+def build_revenue_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the finance revenue facts by day and return them as written."""
+    layout = Layout(root or fresh_path(spark, "warehouse"))
+    return write_revenue(revenue_facts(tables(spark, folder)), layout.fact_revenue).select(
         "txn_id", "line_no", "date_key", "product_id", "customer_id", "channel_id", "source_id", "revenue_amount",
         "cost_amount", "profit_amount", "tax_amount", "discount_amount")
 
@@ -82,7 +86,9 @@ def build_store_history(spark: SparkSession, folder: str, root: str | None = Non
 
 
 def load_category_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return written(dimensions.category_dimension(tables(spark, folder).category_tree), "dim_category", root)
+    """Add new categories to the stored dimension and update known ones, which keep their keys."""
+    layout = Layout(root or fresh_path(spark, "warehouse"))
+    return renew_categories(layout.dim_category, tables(spark, folder).category_tree)
 
 
 def _before(feed: DataFrame, b: int) -> DataFrame:
@@ -161,21 +167,30 @@ UPSERT_COLUMNS = ["product_id", "product_name", "category_id", "brand_id", "unit
                   "updated_at"]
 
 
-def upsert_products(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
-    """Merge the latest product records from ``cutoff`` on into the table as it stood before it."""
+def upsert_products(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 1, 1),
+                    root: str | None = None) -> DataFrame:
+    """Merge the latest product records from ``cutoff`` on into the table as it stood before it.
+
+    Returns the merged table as written; the run log holds the number of merged records.
+    """
     feed = tables(spark, folder).product_feed.select(*UPSERT_COLUMNS)
     ts = dates.timestamp_literal(cutoff)
     target = latest_per_key(feed.where(F.col("updated_at") < ts), ["product_id"], ["updated_at"])
     source = latest_per_key(feed.where(F.col("updated_at") >= ts), ["product_id"], ["updated_at"])
-    return merge_by_key(target, source, ["product_id"])
+    layout, merged = Layout(root or fresh_path(spark, "warehouse")), merge_by_key(target, source, ["product_id"])
+
+    def steps(run_id: int) -> tuple[str, int, int]:
+        write_table(merged, layout.products)
+        return "SUCCESS", source.count(), 0
+
+    logged(spark, layout, "upsert_products", dates.utc_now().date(), steps)
+    return spark.read.parquet(layout.products)
 
 
 def append_fact_partition(spark: SparkSession, folder: str, partition_value: int | None = 20240315,
                           batch_id: int = 9001, loaded_at: dt.datetime | None = None,
                           fact_path: str | None = None) -> DataFrame:
     """Append one day partition of the latest sales lines to the fact table; return the rows appended."""
-    from martline.session import fresh_path
-
     lines = latest_per_key(
         tables(spark, folder).sales_txn.select("txn_id", "line_no", "date_key", "store_id", "customer_id",
                                                "product_id", "quantity", "unit_price", "updated_at"),

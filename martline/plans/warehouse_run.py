@@ -75,6 +75,20 @@ def renew_dimension(path: str, feed: DataFrame, build: Callable[[DataFrame, bool
     return write_table(renewed.where(F.col("change") != "removed").drop("change"), path)
 
 
+def renew_categories(path: str, tree: DataFrame) -> DataFrame:
+    """Bring the categories stored at ``path`` up to ``tree``: known ones keep their keys, none is deleted."""
+    if not exists(tree.sparkSession, path):
+        return write_table(dimensions.category_dimension(tree), path)
+    stored = tree.sparkSession.read.parquet(path)
+    return write_table(staged(dimensions.category_dimension(tree, stored), "categories"), path)
+
+
+def write_revenue(revenue: DataFrame, path: str) -> DataFrame:
+    """Replace the revenue facts at ``path``, which lie by day, and return them as written."""
+    maintenance.write_partitioned(staged(revenue, "revenue"), path, "date_key")
+    return revenue.sparkSession.read.parquet(path)
+
+
 def write_dimensions(t: Tables, layout: Layout, customers: DataFrame, arrived: DataFrame | None = None
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the customer, product and store versions that facts refer to."""
@@ -152,18 +166,18 @@ def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tu
         customers, products, stores = dims = write_dimensions(t, layout, t.customer_feed)
         lists = {
             "dim_date": dimensions.date_dimension(spark, *calendar, t.holiday_date),
-            "dim_category": dimensions.category_dimension(t.category_tree),
             "dim_region": t.geo_region, "dim_channel": t.sales_channel, "dim_source": t.data_source,
         }
         written.update({name: (write_table(df, getattr(layout, name)), None) for name, df in lists.items()})
-        written.update(dim_customer=(customers, None), dim_product=(products, None), dim_store=(stores, None))
+        written.update(dim_category=(renew_categories(layout.dim_category, t.category_tree), None),
+                       dim_customer=(customers, None), dim_product=(products, None), dim_store=(stores, None))
         rejected = load_sales(t, layout, t.sales_txn, dims)
         loaded = spark.read.parquet(layout.fact_sales)
         revenue = facts.revenue_facts(loaded, t.sales_channel, t.data_source)
         refreshed = refresh_marts(loaded, customers, products, stores, t, layout)
         written.update(
             fact_sales=(loaded, "net_amount"),
-            fact_revenue=(write_table(revenue, layout.fact_revenue), "revenue_amount"),
+            fact_revenue=(write_revenue(revenue, layout.fact_revenue), "revenue_amount"),
             agg_monthly_sales_summary=(write_table(marts.monthly_sales_summary(loaded), layout.agg_monthly_sales_summary),
                                        "total_net_amount"))
         for name, df in refreshed.items():
