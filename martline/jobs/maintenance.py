@@ -80,6 +80,20 @@ def compact_sales(spark: SparkSession, folder: str, max_rows: int | None = None)
     return spark.read.schema(s.schema).parquet(path).select(*COMPACT_COLUMNS)
 
 
+def cluster_sales_for_lookups(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
+    """Rewrite sales_txn so that a lookup by store alone, or by day alone, reads few of its files.
+
+    Reports, for every store and every day, how many files such a lookup reads. Files hold
+    ``max_rows`` rows at most, by default a sixteenth of the table.
+    """
+    s = tables(spark, folder).sales_txn
+    max_rows = max_rows or max(1, math.ceil(s.count() / 16))
+    path = maintenance.tile(s, fresh_path(spark, "sales_txn_tiled"), fresh_path(spark, "sales_txn_ordered"),
+                            ["date_key", "txn_id"], ["store_id", "txn_id"], max_rows)
+    table = spark.read.schema(s.schema).parquet(path)
+    return maintenance.files_per_value(table, "store_id").unionByName(maintenance.files_per_value(table, "date_key"))
+
+
 def _latest_lines(t, columns):
     return latest_per_key(t.sales_txn.select(*columns, "updated_at"), ["txn_id", "line_no"], ["updated_at"])
 

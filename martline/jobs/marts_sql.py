@@ -103,3 +103,28 @@ SELECT year, month_name, category_name, region, total_net_amount FROM (
 ) WHERE year = 2024 AND category_name = 'Electronics / Serum / Soft'
 ORDER BY month_number, region
 """
+
+REVENUE_DEVELOPMENT_SQL = """
+WITH rows AS (
+    SELECT txn_id, line_no, updated_at, CAST(strftime(timezone('UTC', updated_at), '%Y%m') AS INT) AS arrived,
+           CAST(strftime(timezone('UTC', first_value(sale_ts) OVER (PARTITION BY txn_id, line_no ORDER BY updated_at)),
+                         '%Y%m') AS INT) AS sale_month,
+           CAST(round(quantity * unit_price, 2) AS DECIMAL(12,2)) AS gross, discount_rate
+    FROM sales_txn
+), nets AS (
+    SELECT * EXCLUDE (gross, discount_rate),
+           gross - CAST(round(gross * coalesce(discount_rate, 0) * 0.01, 2) AS DECIMAL(12,2)) AS net FROM rows
+), months AS (
+    SELECT DISTINCT sale_month, arrived AS known_month FROM nets
+), known AS (
+    SELECT m.sale_month, m.known_month, n.net
+    FROM months m JOIN nets n ON n.sale_month = m.sale_month AND n.arrived <= m.known_month
+    QUALIFY row_number() OVER (PARTITION BY m.sale_month, m.known_month, txn_id, line_no ORDER BY updated_at DESC) = 1
+), totals AS (
+    SELECT sale_month, known_month, count(*) AS line_count, CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net_total
+    FROM known GROUP BY ALL
+)
+SELECT *, CAST(net_total - coalesce(lag(net_total) OVER (PARTITION BY sale_month ORDER BY known_month), 0) AS DECIMAL(28,2))
+              AS net_change
+FROM totals
+"""

@@ -16,11 +16,12 @@ def _dated(facts: DataFrame, *columns: str) -> DataFrame:
     return facts.select("customer_id", dates.date_from_key("date_key").alias("day"), *columns)
 
 
-def customer_month_features(facts: DataFrame, customers: DataFrame, recent_days: int = 90) -> DataFrame:
+def customer_month_features(facts: DataFrame, customers: DataFrame, recent_days: int = 90,
+                            months_ahead: int = 0) -> DataFrame:
     """Per customer and month start: what was known of the customer by then, and whether they then ``bought``.
 
     A customer has a row for every month after that of the first fact, up to that of the latest
-    fact of any customer. Facts from the month's start on change ``bought`` only. ``customers``
+    fact of any customer, or ``months_ahead`` later. Facts from the month's start on change ``bought`` only. ``customers``
     holds the versions that give the segment.
     """
     sales = _dated(facts, "txn_id", "net_amount")
@@ -29,6 +30,7 @@ def customer_month_features(facts: DataFrame, customers: DataFrame, recent_days:
     receipts = sales.groupBy("customer_id", "txn_id").agg(F.min("day").alias("day"))
     receipts = receipts.groupBy("customer_id", "day").agg(F.count("*").alias("receipts"))
     last = facts.agg(dates.date_from_key(F.max("date_key")).alias("last"))
+    last = last.select(F.last_day(F.add_months("last", months_ahead)).alias("last"))
     months = days.groupBy("customer_id").agg(F.min("day").alias("first")).crossJoin(F.broadcast(last))
     first = F.add_months(F.trunc("first", "month"), 1)
     starts = months.where(first <= F.col("last")).select(
