@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martline.plans import dimensions, facts
 from martline.plans.warehouse_run import write_table
-from martline.session import fresh_path
+from martline.session import exists, fresh_path
 from martline.sources.tables import Tables
 
 
@@ -26,8 +26,14 @@ def sales_facts(t: Tables, with_sales_key: bool = False) -> DataFrame:
                                   with_sales_key=with_sales_key)
 
 
-def revenue_facts(t: Tables) -> DataFrame:
-    return facts.revenue_facts(sales_facts(t), t.sales_channel, t.data_source)
+def stored_facts(t: Tables, root: str | None) -> DataFrame:
+    """The facts of the warehouse at ``root``; if it has none, those of loading every sales batch."""
+    path = f"{root}/fact_sales"
+    return t.spark.read.parquet(path) if root and exists(t.spark, path) else sales_facts(t)
+
+
+def revenue_facts(t: Tables, root: str | None = None) -> DataFrame:
+    return facts.revenue_facts(stored_facts(t, root), t.sales_channel, t.data_source)
 
 
 def dim_customer(t: Tables, keyed: bool = False) -> DataFrame:

@@ -53,10 +53,20 @@ def purge_run_history(spark: SparkSession, folder: str, as_of: dt.date = dt.date
     return spark.createDataFrame(out, "table_name string, rows_kept bigint, rows_purged bigint")
 
 
-def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def table_statistics(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Rows, NULLs, distinct values, least and greatest value of every column of the main tables.
+
+    The tables are registered in the catalog as ``<prefix><name>`` (by default with a new prefix), with
+    statistics that the optimizer uses for queries on them.
+    """
     t = tables(spark, folder)
-    parts = [maintenance.column_statistics(getattr(t, n), n)
-             for n in ["sales_txn", "customer_feed", "product_feed", "store_master"]]
+    names = ["sales_txn", "customer_feed", "product_feed", "store_master"]
+    prefix = prefix or f"t{fresh_path(spark, 't').rsplit('-', 1)[-1][:12]}_"
+    for n in names:
+        if not spark.catalog.tableExists(prefix + n):
+            spark.catalog.createTable(prefix + n, path=t.path(n), source="parquet")
+        maintenance.analyze_table(spark, prefix + n)
+    parts = [maintenance.column_statistics(getattr(t, n), n) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

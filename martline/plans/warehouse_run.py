@@ -239,9 +239,13 @@ def source_to_marts(spark: SparkSession, t: Tables, layout: Layout, run_date: dt
     Sales arriving on the run date are landed raw, curated and loaded into the
     fact table; the customer extract is landed whole and folded into its versions.
     The marts and the daily summary refresh only when no check of the loaded facts
-    FAILED; otherwise the run ends as PARTIAL_SUCCESS.
+    FAILED; otherwise the run ends as PARTIAL_SUCCESS. Without a stored fact table, what arrived
+    before the run date is loaded first.
     """
     def steps(run_id: int) -> tuple[str, int, int]:
+        if not exists(spark, layout.fact_sales):
+            before = F.col("updated_at") < F.lit(dt.datetime.combine(run_date, dt.time(), dt.timezone.utc))
+            load_sales(t, layout, t.sales_txn.where(before), write_dimensions(t, layout, t.customer_feed.where(before)))
         raw_sales, raw_customers = f"{layout.raw}/sales_txn", f"{layout.raw}/customer_feed"
         now = utc_now()
         zones.land(stamp(zones.arrivals_on(t.sales_txn, run_date), "ORACLE", "source_table", "sales_txn", now),

@@ -18,3 +18,10 @@ NAMES = [
 def test_maintenance_job_matches_sql(spark, data_dir, folder_name, name):
     folder = os.path.join(data_dir, folder_name)
     assert_same(getattr(maintenance, name)(spark, folder), folder, getattr(maintenance_sql, name.upper() + "_SQL"))
+
+
+def test_statistics_reach_the_optimizer(spark, data_dir):
+    maintenance.table_statistics(spark, os.path.join(data_dir, "odd"), prefix="kept_")
+    found = spark.sql("DESCRIBE EXTENDED kept_store_master store_id").collect()
+    assert int({r.info_name: r.info_value for r in found}["distinct_count"]) > 100
+    assert "rows" in {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED kept_sales_txn").collect()}["Statistics"]

@@ -1,13 +1,15 @@
 """Stored warehouse tables: a rerun changes only the logs, and the marts follow the checks."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from martline.jobs import build, runs
+from martline.__main__ import main
+from martline.jobs import build, marts, runs
 from martline.jobs.common import sales_facts, tables
 from martline.plans import dimensions
 from martline.plans.runs import latest_run_states
@@ -94,3 +96,17 @@ def test_reconciliation_counts_every_line_and_fact(spark, folder):
     t = tables(spark, folder)
     assert total.lines == t.sales_txn.select("txn_id", "line_no").distinct().count()
     assert (total.facts, total.net) == tuple(sales_facts(t).agg(F.count("*"), F.sum("net_amount")).first())
+
+
+def test_flow_from_the_command_line_covers_earlier_arrivals(spark, folder, capfd):
+    root = tempfile.mkdtemp(prefix="command-")
+    assert main(["flow", "--tables", folder, "--root", root, "--date", "2024-03-15"]) == 0
+    assert json.loads(capfd.readouterr().out.splitlines()[-1])["status"] == "SUCCESS"
+    stored = spark.read.parquet(f"{root}/fact_sales")
+    assert stored.where("date_key < 20240301").count() > 300
+    # Marts of a warehouse come from its stored facts, not from the sales lines.
+    monthly = marts.monthly_sales_summary(spark, folder, root)
+    assert monthly.agg(F.sum("total_net_amount")).first() == stored.agg(F.sum("net_amount")).first()
+    assert all("/fact_sales/" in f for f in marts.store_daily_sales(spark, folder, root).inputFiles())
+    with pytest.raises(SystemExit):
+        main(["flow", "--tables", folder, "--root", root, "--date", "yesterday"])
