@@ -11,10 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators import maintenance
 from martline.operators.dedupe import latest_per_key
 from martline.plans import facts
-from martline.plans.fact_table import SOURCE_COLUMNS, staged
+from martline.plans.fact_table import SOURCE_COLUMNS, replace_days, staged
 
 
 def outdated_lines(loaded: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
@@ -54,11 +53,7 @@ def correct_facts(path: str, lines: DataFrame, customers: DataFrame, products: D
         kept = stored.where(F.col("date_key").isin(days)).join(changed.select(*facts.LINE_KEY), facts.LINE_KEY, "left_anti")
         # Written elsewhere first: the folders can't be replaced while they are read.
         ready = staged(kept.select(stored.columns).unionByName(new), "corrected-facts")
-        maintenance.write_partitioned(ready, path, "date_key", dynamic=True)
-        full = {r.date_key for r in ready.select("date_key").distinct().collect()}
-        for day in set(days) - full:
-            # Replacing by partition leaves a day alone that has no facts any more.
-            ready.drop("date_key").limit(0).write.mode("overwrite").parquet(f"{path}/date_key={day}")
+        replace_days(ready, path, days)
     report = changed.select(
         *facts.LINE_KEY, "date_key", F.when(restated, "restated").otherwise("removed").alias("change"), "old_quantity",
         F.when(restated, F.col("quantity")).cast("decimal(10,2)").alias("new_quantity"), "old_net",

@@ -155,41 +155,42 @@ def refresh_marts(facts_df: DataFrame, dim_customer: DataFrame, dim_product: Dat
     }
 
 
-def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tuple[dt.date, dt.date]) -> DataFrame:
-    """Build every dimension, fact, summary and mart from the whole source history.
+#: Tables of a built warehouse, with the column that adds up to the net total of those that have one.
+BUILT = {
+    "dim_date": None, "dim_region": None, "dim_channel": None, "dim_source": None, "dim_category": None,
+    "dim_customer": None, "dim_product": None, "dim_store": None, "fact_sales": "net_amount",
+    "fact_revenue": "revenue_amount", "agg_monthly_sales_summary": "total_net_amount",
+    "mv_sales_monthly_summary": "total_net_amount", "mv_customer_analytics": "total_revenue", "agg_daily_sales_summary": "total_net_amount",
+}
 
-    Returns ``table_name``, ``row_count`` and ``net_total`` of each written table.
-    """
-    written: dict[str, tuple[DataFrame, str | None]] = {}
 
+def stored_totals(spark: SparkSession, layout: Layout) -> DataFrame:
+    """``table_name``, ``row_count`` and ``net_total`` of each table of a built warehouse."""
+    return q.union_results([
+        spark.read.parquet(getattr(layout, name)).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            (F.coalesce(F.sum(total), F.lit(0)) if total else F.lit(None)).cast("decimal(22,2)").alias("net_total"))
+        for name, total in BUILT.items()])
+
+
+def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tuple[dt.date, dt.date]) -> DataFrame:
+    """Build every dimension, fact, summary and mart from the whole source history; returns their totals."""
     def steps(run_id: int) -> tuple[str, int, int]:
-        customers, products, stores = dims = write_dimensions(t, layout, t.customer_feed)
-        lists = {
-            "dim_date": dimensions.date_dimension(spark, *calendar, t.holiday_date),
-            "dim_region": t.geo_region, "dim_channel": t.sales_channel, "dim_source": t.data_source,
-        }
-        written.update({name: (write_table(df, getattr(layout, name)), None) for name, df in lists.items()})
-        written.update(dim_category=(renew_categories(layout.dim_category, t.category_tree), None),
-                       dim_customer=(customers, None), dim_product=(products, None), dim_store=(stores, None))
+        dims = write_dimensions(t, layout, t.customer_feed)
+        write_table(dimensions.date_dimension(spark, *calendar, t.holiday_date), layout.dim_date)
+        write_table(t.geo_region, layout.dim_region)
+        write_table(t.sales_channel, layout.dim_channel)
+        write_table(t.data_source, layout.dim_source)
+        renew_categories(layout.dim_category, t.category_tree)
         rejected = load_sales(t, layout, t.sales_txn, dims)
         loaded = spark.read.parquet(layout.fact_sales)
-        revenue = facts.revenue_facts(loaded, t.sales_channel, t.data_source)
-        refreshed = refresh_marts(loaded, customers, products, stores, t, layout)
-        written.update(
-            fact_sales=(loaded, "net_amount"),
-            fact_revenue=(write_revenue(revenue, layout.fact_revenue), "revenue_amount"),
-            agg_monthly_sales_summary=(write_table(marts.monthly_sales_summary(loaded), layout.agg_monthly_sales_summary),
-                                       "total_net_amount"))
-        for name, df in refreshed.items():
-            total = next(c for c in ("total_net_amount", "total_revenue") if c in df.columns)
-            written[name] = (df, total)
+        write_revenue(facts.revenue_facts(loaded, t.sales_channel, t.data_source), layout.fact_revenue)
+        write_table(marts.monthly_sales_summary(loaded), layout.agg_monthly_sales_summary)
+        refresh_marts(loaded, *dims, t, layout)
         return "SUCCESS", loaded.count(), rejected
 
     logged(spark, layout, "build_warehouse", utc_now().date(), steps)
-    rows = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                   (F.coalesce(F.sum(total), F.lit(0)) if total else F.lit(None)).cast("decimal(22,2)")
-                   .alias("net_total")) for name, (df, total) in written.items()]
-    return q.union_results(rows)
+    return stored_totals(spark, layout)
 
 
 def check_facts(spark: SparkSession, t: Tables, layout: Layout, as_of: dt.date, run_id: int) -> DataFrame:

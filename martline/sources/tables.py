@@ -25,5 +25,11 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same folder with other rows for some of its tables."""
+        other = Tables(self.spark, self.folder)
+        other._cache = self._cache | tables
+        return other
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
