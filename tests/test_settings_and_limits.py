@@ -1,5 +1,7 @@
 """Results that must not depend on session settings or on earlier runs. The rows are made up for the tests."""
 
+from martline import session
+from martline.jobs.common import tables
 from martline.jobs.extract import incremental_sales_extract
 from martline.operators.keys import number_rows
 from martline.operators.quality import EMAIL_PATTERN
@@ -33,3 +35,15 @@ def test_a_second_increment_returns_only_its_own_rows(spark, sf001, tmp_path):
     second = incremental_sales_extract(spark, sf001, later, target)
     assert 0 < second.count() < count
     assert second.where(second.updated_at <= later).isEmpty()
+
+
+def test_a_larger_table_is_dealt_to_more_partitions(spark, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(str(tmp_path / "sales_txn.parquet"))
+    tables(spark, str(tmp_path))
+    assert session.shuffle_partitions(spark) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(session, "DEALT_BYTES", 100)
+    tables(spark, str(tmp_path))
+    try:
+        assert session.shuffle_partitions(spark) > 40
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
