@@ -151,3 +151,21 @@ def test_fact_keys_resolve_to_versions_valid_on_the_sale_day(spark):
     got = sorted((r.date_key, r.customer_key, r.product_key, r.store_key)
                  for r in facts.resolve_fact_keys(f, dim, prod, store).collect())
     assert got == [(20240105, 1, 7, 9), (20240106, 2, 7, 9)]
+
+
+def test_a_load_moves_lines_once_to_number_them_and_to_pick_the_first_batch(spark):
+    d = dt.date
+    spans = "{0}_key bigint, {0}_id string, effective_date date, expiry_date date"
+    dims = (spark.createDataFrame([(1, "C1", d(2024, 1, 1), d(2024, 1, 6)), (2, "C1", d(2024, 1, 6), d(9999, 12, 31))],
+                                  spans.format("customer")),
+            spark.createDataFrame([(7, "P1", d(2020, 1, 1), d(9999, 12, 31))], spans.format("product")),
+            spark.createDataFrame([(9, "S1", d(2020, 1, 1), d(9999, 12, 31))], spans.format("store")))
+    ids = [dim.select(f"{name}_id") for dim, name in zip(dims, ("customer", "product", "store"))]
+    lines = spark.createDataFrame([_line(1, 1, 1, 20240105, "C1", "P1", "1"), _line(2, 1, 1, 20240106, "C1", "P1", "1"),
+                                   _line(3, 1, 1, 20231231, "C1", "P1", "1"), _line(4, 1, 2, 20240105, "C1", "P1", "1")], SALES)
+    loaded = facts.load_sales_facts(lines, *ids, dimensions=dims)
+    assert sorted((r.txn_id, r.customer_key, r.customer_version, r.product_key, r.store_key) for r in loaded.collect() if
+                  r.customer_key) == [(1, 1, d(2024, 1, 1), 7, 9), (2, 2, d(2024, 1, 6), 7, 9)]
+    assert {r.txn_id for r in loaded.collect()} == {1, 2, 3}
+    plan = facts.load_sales_facts(lines, *ids)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "count(1)" not in plan
