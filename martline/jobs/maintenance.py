@@ -23,9 +23,11 @@ def archive_old_facts(spark: SparkSession, folder: str, as_of: dt.date = dt.date
     both partitioned by day and each to a fresh location.
     """
     cutoff = as_of - dt.timedelta(days=retention_days)
+    t = tables(spark, folder)
+    # No day has more facts than sales lines, and these need no load to be counted.
     archive_path, kept_path = maintenance.archive(
-        sales_facts(tables(spark, folder)), cutoff, fresh_path(spark, "fact_sales_archive"),
-        fresh_path(spark, "fact_sales"))
+        sales_facts(t), cutoff, fresh_path(spark, "fact_sales_archive"), fresh_path(spark, "fact_sales"),
+        counted=t.sales_txn)
     kept = spark.read.parquet(kept_path).select("txn_id", "line_no", "date_key", F.lit(False).alias("archived"))
     old = spark.read.parquet(archive_path).select("txn_id", "line_no", "date_key", F.lit(True).alias("archived"))
     return kept.unionByName(old)
