@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martline.jobs import maintenance, quality, transform, warehouse
+from martline.operators.maintenance import column_statistics
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,10 @@ def test_jobs_write_what_they_return(spark, folder):
     log = {r.pipeline_name: r for r in spark.read.parquet(f"{root}/etl_run_log").where("status = 'SUCCESS'").collect()}
     assert log["quarantine_sales"].records_failed == found["rejected_sales"]
     assert 0 < log["upsert_products"].records_processed <= found["products"]
+
+
+def test_statistics_do_not_copy_rows_for_every_column(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "b")], "n int, s string")
+    found = column_statistics(rows, "t")
+    assert {tuple(r) for r in found.collect()} == {("t", "n", 3, 0, 2, "1", "2"), ("t", "s", 3, 1, 2, "a", "b")}
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
