@@ -1,9 +1,11 @@
 """Results that must not depend on session settings or on earlier runs. The rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from martline import session
 from martline.jobs.common import tables
 from martline.jobs.extract import incremental_sales_extract
-from martline.operators.keys import number_rows
+from martline.operators.keys import number_rows, number_written
 from martline.operators.quality import EMAIL_PATTERN
 
 
@@ -47,3 +49,9 @@ def test_a_larger_table_is_dealt_to_more_partitions(spark, tmp_path, monkeypatch
         assert session.shuffle_partitions(spark) > 40
     finally:
         spark.conf.unset(session.INITIAL_PARTITIONS)
+
+
+def test_rows_left_out_after_writing_leave_gaps_not_repeats(spark):
+    rows = spark.range(0, 40, 1, 4).select("id", F.monotonically_increasing_id().alias("at"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema).where("id % 3 > 0")
+    assert len({r.key for r in number_written(rows, "at", "key", 1).collect()}) == rows.count()
