@@ -89,6 +89,14 @@ def write_revenue(revenue: DataFrame, path: str) -> DataFrame:
     return revenue.sparkSession.read.parquet(path)
 
 
+def write_stored_revenue(revenue: DataFrame, path: str) -> None:
+    """Replace the revenue facts at ``path`` by those of stored facts.
+
+    These lie by day already, so each task writes the days that it reads and no row moves.
+    """
+    revenue.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_key").parquet(path)
+
+
 def write_dimensions(t: Tables, layout: Layout, customers: DataFrame, arrived: DataFrame | None = None
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the customer, product and store versions that facts refer to."""
@@ -184,7 +192,7 @@ def build_warehouse(spark: SparkSession, t: Tables, layout: Layout, calendar: tu
         renew_categories(layout.dim_category, t.category_tree)
         rejected = load_sales(t, layout, t.sales_txn, dims)
         loaded = spark.read.parquet(layout.fact_sales)
-        write_revenue(facts.revenue_facts(loaded, t.sales_channel, t.data_source), layout.fact_revenue)
+        write_stored_revenue(facts.revenue_facts(loaded, t.sales_channel, t.data_source), layout.fact_revenue)
         write_table(marts.monthly_sales_summary(loaded), layout.agg_monthly_sales_summary)
         refresh_marts(loaded, *dims, t, layout)
         return "SUCCESS", loaded.count(), rejected

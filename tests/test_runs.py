@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from martline.jobs import build, marts, runs
 from martline.jobs.common import sales_facts, tables
 from martline.plans import dimensions
 from martline.plans.runs import latest_run_states
-from martline.session import exists
+from martline.session import exists, work_root
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +61,13 @@ def test_scheduled_flow_refreshes_marts_only_when_the_checks_pass(spark, folder)
 
 def test_build_writes_the_facts_once_with_keys_of_the_written_dimensions(spark, folder):
     root = tempfile.mkdtemp(prefix="build-")
+    scratch = Path(work_root(spark).removeprefix("file:"), "martline")
+    copies = set(scratch.glob("revenue-*"))
     first = {r.table_name: (r.row_count, r.net_total) for r in build.build_warehouse(spark, folder, root).collect()}
     assert len(first) == 14
+    # Revenue facts come straight from the stored facts, day by day.
+    assert set(scratch.glob("revenue-*")) == copies
+    assert {len(list(day.glob("*.parquet"))) for day in Path(root, "fact_revenue").glob("date_key=*")} == {1}
     assert first["fact_sales"][1] == first["agg_daily_sales_summary"][1] == first["agg_monthly_sales_summary"][1]
     stored = spark.read.parquet(f"{root}/fact_sales")
     plain = sales_facts(tables(spark, folder))
