@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martline.plans import matching
+from martline.session import INITIAL_PARTITIONS
 from martline.streaming import receipts
 
 LINE = "txn_id long, line_no int, store_id string, quantity double, net_amount double, day int"
@@ -45,6 +47,18 @@ def test_few_changes_leave_most_buckets_as_they_are(spark):
     assert _state(spark, root) == found
 
 
+def test_large_buckets_are_written_by_several_tasks(spark):
+    root, before = tempfile.mkdtemp(prefix="receipts-"), spark.conf.get(INITIAL_PARTITIONS, None)
+    spark.conf.set(INITIAL_PARTITIONS, 12)
+    try:
+        receipts.merge_lines(_lines(spark, [(i, n, "S1", 1.0, 2.0, 5) for i in range(200) for n in (1, 2)]), root, 0, 2)
+    finally:
+        spark.conf.set(INITIAL_PARTITIONS, before) if before else spark.conf.unset(INITIAL_PARTITIONS)
+    for table in ("lines", "receipts"):
+        assert all(len(list(Path(root, table, "v=0", f"bucket={b}").glob("*.parquet"))) > 1 for b in (0, 1))
+    assert _state(spark, root) == {i: ("S1", 2, 2.0, 4.0) for i in range(200)}
+
+
 # Made-up customers, written differently by the two sources.
 PEOPLE = [
     ("A", "1", " An  Vo", "an.vo@mail.example", None, "1990-01-01", None),
