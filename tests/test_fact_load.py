@@ -169,3 +169,15 @@ def test_a_load_moves_lines_once_to_number_them_and_to_pick_the_first_batch(spar
     assert {r.txn_id for r in loaded.collect()} == {1, 2, 3}
     plan = facts.load_sales_facts(lines, *ids)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1 and "count(1)" not in plan
+
+
+def test_lines_of_one_product_are_judged_by_several_tasks(spark):
+    # Made-up lines, which lie by product as they do after a join.
+    lines = spark.createDataFrame([(20240315, "P1", f"C{i}", "S1", 1) for i in range(400)],
+                                  [*facts.FACT_KEY, "batch_id"]).repartition(8, "product_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = facts.first_batches(lines).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t["count"] for t in tasks) == 400 and max(t["count"] for t in tasks) < 200
