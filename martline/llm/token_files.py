@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martline.llm.bpe import WordTable, read_definition
+from martline.llm.bpe import WordTable, byte_symbols, read_definition
 from martline.llm.staging import text_key
 
 MAGIC = b"DACS"
@@ -101,54 +102,65 @@ class TokenSegment:
 
 
 class ByteLevelEncoder:
-    """Encodes with the tokenizers library, which sees every distinct short word once.
+    """Encodes with the tokenizers library, which sees a short word or a piece of one once while it is remembered.
 
     ``definition`` is the text of a byte-level tokenizer file. Its pattern never joins a blank
-    to the word before it, so texts can be cut there without changing an id.
+    to the word before it, so texts can be cut there without changing an id. New words are cut by that
+    pattern and their pieces go straight to the library's merges, which takes a third of the time of encoding text.
     """
 
-    CUT, SPACE = re.compile(r"(?<=\S) "), re.compile(r"\s")
+    #: A blank after white space may only be cut off if a word follows.
+    CUT, RUN = re.compile(r"(?<=\S) "), re.compile(r"\s (?!\S)")
+    #: Characters that are a letter, digit or neither in every version of Unicode, in Python as in the library.
+    SETTLED = re.compile("[\n!-~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u0220\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5]+")
+    PIECES = re.compile(r"'(?:[sdmt]|ll|ve|re)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        level = spec["pre_tokenizer"]
-        if (level["type"], level["add_prefix_space"], level["use_regex"]) != ("ByteLevel", False, True):
+        level, model = spec["pre_tokenizer"], spec["model"]
+        if (level["type"], level["add_prefix_space"], level["use_regex"]) != ("ByteLevel", False, True) or (
+                model["type"] != "BPE" or spec["normalizer"]):
             raise ValueError("this tokenizer file cuts texts in another way")
         self.special = [t["content"] for t in spec["added_tokens"]]
+        self.has_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)").search
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known = WordTable()
-        self.line_feed, = self._ids("\n")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that follow a blank; those without white space in one call, a line each."""
-        plain = [w for w in words if w and not self.SPACE.search(w)]
-        lines = "\n ".join(plain)
-        if any(s in lines for s in self.special):
-            plain = []
-        found = {w: self._ids(" " + w).tobytes() for w in words.difference(plain)}
-        if plain:
-            ids = self._ids(" " + lines)
-            ends = [*np.flatnonzero(ids == self.line_feed).tolist(), len(ids)]
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                found[word] = packed[4 * start: 4 * end]
-                start = end + 1
+        self.merge, self.symbols = self.tokenizer.model.tokenize, dict(enumerate(byte_symbols()))
+        #: Words that follow a blank, and pieces that follow none.
+        self.known, self.bare = WordTable(), WordTable()
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _merged(self, piece: str) -> bytes:
+        tokens = self.merge(piece.encode().decode("latin-1").translate(self.symbols))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        table, key = (self.known, piece[1:]) if piece[0] == " " and len(piece) > 1 else (self.bare, piece)
+        found = table.get(key)
+        if not found:
+            found = table.keep(key, self._merged(piece))
         return found
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that follows a blank."""
+        text = " " + word
+        if not self.SETTLED.fullmatch(word) or self.has_special(word):
+            ids = self._ids(text)
+        elif word.isalpha():
+            ids = self._merged(text)
+        else:
+            ids = b"".join([self._piece(piece) for piece in self.PIECES.findall(text)])
+        return self.known.keep(word, ids)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        first, *words = self.CUT.split(text)
-        known = self.known
-        new = self._encode_words({word for word in words if word not in known})
-        ids = np.frombuffer(b"".join([known.get(word) or new[word] for word in words]), "<u4")
-        for word, found in new.items():
-            known.keep(word, found)
-        return np.concatenate([self._ids(first), ids])
+        whole = self.RUN.search(text) or self.has_special(text)
+        first, *words = self.CUT.split(text) if whole else text.split(" ")
+        known, new = self.known.get, self._word
+        return np.frombuffer(b"".join([self._ids(first), *[known(word) or new(word) for word in words]]), "<u4")
 
 
 _ENCODERS: dict[int, ByteLevelEncoder] = {}

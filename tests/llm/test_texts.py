@@ -229,3 +229,14 @@ def test_long_words_are_not_remembered(vocabularies):
     words = bpe.WordTokenizer(bpe.read_definition(os.path.join(vocabularies, "word_bpe_49k.json")))
     words.encode("ab " + "cd" * 50_000)
     assert set(words.known) == {"ab"} and words.known.held < 1000
+
+
+def test_new_words_go_straight_to_the_merges(vocabularies):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    encoder = token_files.ByteLevelEncoder(bpe.read_definition(path))
+    whole, seen = encoder._ids, []
+    encoder._ids = lambda text: seen.append(text) or whole(text)
+    texts = ["One " + " ".join(f"w{chr(97 + i % 26)}ord{i}, élan\nжук's" for i in range(200)), "Two x͸y z"]
+    assert [encoder.encode(t).tolist() for t in texts] == reference_ids(path, texts)[0]
+    # Only the start of a text, and words with characters that not every version of Unicode knows.
+    assert seen == ["One", "Two", " x͸y"]
