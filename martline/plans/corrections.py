@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from martline.operators.dedupe import latest_per_key
 from martline.plans import facts
-from martline.plans.fact_table import SOURCE_COLUMNS, replace_days, staged
+from martline.plans.fact_table import SOURCE_COLUMNS, replace_days, rewrite_days, staged
+
+
+#: Keys that every task may hold at once.
+SHARED_KEYS = 2_000_000
+
+
+def shared(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Stored ``keys`` for a join, and whether they are few: then every task gets them all and no other row moves."""
+    few = keys.count() <= SHARED_KEYS
+    return F.broadcast(keys) if few else keys, few
 
 
 def outdated_lines(loaded: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
@@ -22,13 +32,19 @@ def outdated_lines(loaded: DataFrame, lines: DataFrame, customers: DataFrame, pr
 
     Beside the judged line: ``old_quantity``, ``old_net``, ``old_days`` and ``old_key`` of the facts it replaces.
     """
-    old = loaded.groupBy(*facts.LINE_KEY).agg(
+    # Only the key and the time of each row are grouped; whole rows are read for the few lines found.
+    never = F.lit(None).cast("timestamp")
+    times = lines.select(*facts.LINE_KEY, F.col("updated_at").alias("latest"), never.alias("oldest")).union(
+        loaded.select(*facts.LINE_KEY, never, "updated_at"))
+    times = times.groupBy(*facts.LINE_KEY).agg(F.max("latest").alias("latest"), F.min("oldest").alias("oldest"))
+    outdated, _ = shared(staged(times.where("oldest < latest").select(*facts.LINE_KEY), "outdated-keys"))
+    old = loaded.join(outdated, facts.LINE_KEY, "left_semi").groupBy(*facts.LINE_KEY).agg(
         F.sum("quantity_sold").cast("decimal(20,2)").alias("old_quantity"),
-        F.sum("net_amount").cast("decimal(22,2)").alias("old_net"), F.min("updated_at").alias("oldest"),
+        F.sum("net_amount").cast("decimal(22,2)").alias("old_net"),
         F.collect_set("date_key").alias("old_days"), F.min("sales_key").alias("old_key"))
-    latest = latest_per_key(lines.select(*SOURCE_COLUMNS), facts.LINE_KEY, ["updated_at"])
-    newer = latest.join(old, facts.LINE_KEY).where("oldest < updated_at").drop("oldest")
-    return facts.judge_sales_lines(newer, customers, products, stores)
+    versions = lines.select(*SOURCE_COLUMNS).join(outdated, facts.LINE_KEY, "left_semi")
+    latest = latest_per_key(versions, facts.LINE_KEY, ["updated_at"])
+    return facts.judge_sales_lines(latest.join(old, facts.LINE_KEY), customers, products, stores)
 
 
 def correct_facts(path: str, lines: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
@@ -50,10 +66,13 @@ def correct_facts(path: str, lines: DataFrame, customers: DataFrame, products: D
         F.col("old_days"))).alias("day")).distinct()
     days = sorted(r.day for r in days.collect())
     if days:
-        kept = stored.where(F.col("date_key").isin(days)).join(changed.select(*facts.LINE_KEY), facts.LINE_KEY, "left_anti")
-        # Written elsewhere first: the folders can't be replaced while they are read.
-        ready = staged(kept.select(stored.columns).unionByName(new), "corrected-facts")
-        replace_days(ready, path, days)
+        keys, few = shared(changed.select(*facts.LINE_KEY))
+        kept = stored.where(F.col("date_key").isin(days)).join(keys, facts.LINE_KEY, "left_anti").select(stored.columns)
+        if few:
+            rewrite_days(kept, new, path, days)
+        else:
+            # The join has scattered the facts, so they are dealt out by day again.
+            replace_days(staged(kept.unionByName(new), "corrected-facts"), path, days)
     report = changed.select(
         *facts.LINE_KEY, "date_key", F.when(restated, "restated").otherwise("removed").alias("change"), "old_quantity",
         F.when(restated, F.col("quantity")).cast("decimal(10,2)").alias("new_quantity"), "old_net",
